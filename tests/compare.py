@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -15,6 +16,8 @@ def _norm(v):
         return None
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, np.generic):
         return v.item()
     if isinstance(v, pd.Timestamp):

@@ -18,3 +18,27 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
     if n is not None:
         out = out.filter(F.col(name) <= n)
     return out
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """A 1-based position over the whole frame in ``order``, without a single-task window.
+
+    Rows are range-partitioned on the order (partition i holds keys before
+    partition i+1), numbered within their partition, then shifted by the row
+    count of all earlier partitions. Only one row per partition travels to
+    compute the offsets. ``order`` must be a total order (end with a unique key).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)))
+    # One row per partition: a proven bound, so it is broadcast.
+    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_pid", "_local", "_offset"))
