@@ -69,3 +69,28 @@ ENTITY_KEYS = {
     "fraud_alerts": "alert_id",
     "support_tickets": "ticket_id",
 }
+
+
+_SIMPLE_TYPES = {"long": L, "bigint": L, "string": S, "double": D, "boolean": B, "int": I,
+                 "date": None, "timestamp_ntz": TS}
+
+
+def schema_of(spec: str) -> StructType:
+    """A flat schema from ``"name type, ..."`` text, built without a Spark session.
+
+    Types: long/bigint, int, double, boolean, string, date, timestamp_ntz and
+    array<...> of those.
+    """
+    from pyspark.sql.types import DateType
+
+    def to_type(t: str):
+        t = t.strip()
+        if t.startswith("array<") and t.endswith(">"):
+            return ArrayType(to_type(t[6:-1]), True)
+        return DateType() if t == "date" else _SIMPLE_TYPES[t]
+
+    fields = []
+    for col in spec.split(","):
+        name, dtype = col.strip().split(None, 1)
+        fields.append(StructField(name, to_type(dtype), True))
+    return StructType(fields)
