@@ -24,7 +24,7 @@ FEATURE_BITS = 14
 
 
 def classifier_pipeline(text_col: str, label_col: str, reg: float = 0.01,
-                        max_iter: int = 60) -> Pipeline:
+                        max_iter: int = 30) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="skip"),
         RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=TOKEN_SPLIT,
@@ -37,7 +37,7 @@ def classifier_pipeline(text_col: str, label_col: str, reg: float = 0.01,
         LogisticRegression(featuresCol="_features", labelCol="_label",
                            predictionCol="_pred", probabilityCol="_prob",
                            rawPredictionCol="_raw", family="multinomial", regParam=reg,
-                           maxIter=max_iter),
+                           maxIter=max_iter, tol=1e-4),
     ])
 
 
