@@ -21,5 +21,10 @@ def newest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
 
 
 def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key where rows sharing the key are identical copies."""
-    return df.dropDuplicates(keys)
+    """One row per key, for feeds whose rows sharing ``keys`` are identical copies.
+
+    Removing exact copies (all columns as the grouping key) runs as a hash
+    aggregation with map-side combining; keeping the first row per key would
+    need a sort-based aggregate for text columns.
+    """
+    return df.distinct()

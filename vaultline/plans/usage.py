@@ -1,9 +1,10 @@
 """Compute-credit usage: daily rollups, KPI totals, pivots and quota tiers.
 
-Dates are anchored to the newest usage date present in the data (a scalar
-subquery), never to today's date. Each entry counts once however often it was
-re-delivered. The 14-day window also bounds ``start_time`` directly, so the
-Parquet scan can skip row groups by their statistics.
+Dates are anchored to the newest usage date present in the data, never to
+today's date. The anchor is resolved once to a literal (one scalar from a
+one-column aggregate), so the window's bound on ``start_time`` is pushed into
+the Parquet scan, where row-group statistics (or date partitions) skip
+everything older. Each entry counts once however often it was re-delivered.
 """
 
 from __future__ import annotations
@@ -20,25 +21,38 @@ SERVICE_TYPES = ["WAREHOUSE_METERING", "AI_SERVICES", "SEARCH_SERVING", "SERVERL
 QUOTA_TIERS = [50, 75, 90, 100]
 
 
-def metering_entries(metering: DataFrame) -> DataFrame:
-    """One row per entry_id with its usage date and normalised warehouse name."""
-    return distinct_by_key(metering, ["entry_id"]).select(
-        "entry_id", clean_upper("warehouse_name").alias("warehouse_name"), "service_type",
-        "start_time", "end_time", F.to_date("start_time").alias("usage_date"), "credits_used",
-        "arrived_at")
+def _entry_columns() -> dict[str, Column]:
+    return {"warehouse_name": clean_upper("warehouse_name"), "service_type": F.col("service_type"),
+            "usage_date": F.to_date("start_time"), "credits_used": F.col("credits_used")}
+
+
+def metering_entries(metering: DataFrame,
+                     columns: tuple[str, ...] = ("warehouse_name", "service_type", "usage_date",
+                                                 "credits_used")) -> DataFrame:
+    """One row per entry_id with the requested columns.
+
+    Copies of an entry are identical, so projecting to the key and the needed
+    columns first and then removing copies keeps column pruning at the scan.
+    """
+    exprs = _entry_columns()
+    return distinct_by_key(metering.select("entry_id", *[exprs[c].alias(c) for c in columns]),
+                           ["entry_id"])
 
 
 def newest_usage_date(metering: DataFrame) -> Column:
-    """The greatest usage date of the whole table, as a scalar subquery."""
-    return metering.agg(F.max(F.to_date("start_time"))).scalar()
+    """The greatest usage date of the whole table, as a date literal."""
+    newest = metering.agg(F.max("start_time").alias("m")).first()["m"]
+    return F.lit(newest.date() if newest is not None else None).cast("date")
 
 
-def in_window(metering: DataFrame, days: int) -> tuple[DataFrame, Column]:
+def in_window(metering: DataFrame, days: int,
+              columns: tuple[str, ...] = ("service_type", "usage_date", "credits_used"),
+              ) -> tuple[DataFrame, Column]:
     """Entries with usage_date >= as_of - days, and the as_of column."""
     as_of = newest_usage_date(metering)
     start = F.date_sub(as_of, days)
-    kept = (metering.filter(F.col("start_time") >= start.cast("timestamp_ntz")))
-    return metering_entries(kept).filter(F.col("usage_date") >= start), as_of
+    kept = metering.filter(F.col("start_time") >= start.cast("timestamp_ntz"))
+    return metering_entries(kept, columns).filter(F.col("usage_date") >= start), as_of
 
 
 def _metering(spark, raw_dir):
@@ -55,7 +69,8 @@ def daily_credits(spark: SparkSession, raw_dir: str, days: int = 14) -> DataFram
 
 
 def warehouse_credits(spark: SparkSession, raw_dir: str, days: int = 14) -> DataFrame:
-    entries, _ = in_window(_metering(spark, raw_dir), days)
+    entries, _ = in_window(_metering(spark, raw_dir), days,
+                           ("warehouse_name", "usage_date", "credits_used"))
     return (entries.filter(F.col("warehouse_name").isNotNull())
             .groupBy("warehouse_name", "usage_date").agg(F.sum("credits_used").alias("credits")))
 
@@ -78,7 +93,8 @@ def last7_credits(spark: SparkSession, raw_dir: str, days: int = 7) -> DataFrame
 def warehouse_window_total(spark: SparkSession, raw_dir: str, warehouse: str = "ANALYTICS_WH",
                            days: int = 14) -> DataFrame:
     name = warehouse.strip().upper()
-    entries, _ = in_window(_metering(spark, raw_dir), days)
+    entries, _ = in_window(_metering(spark, raw_dir), days,
+                           ("warehouse_name", "usage_date", "credits_used"))
     return (entries.filter(F.col("warehouse_name") == name)
             .agg(F.coalesce(F.sum("credits_used"), F.lit(0.0)).alias("credits"))
             .select(F.lit(name).alias("warehouse_name"), "credits"))
@@ -98,7 +114,8 @@ def pivot_credits_by_warehouse(spark: SparkSession, raw_dir: str, days: int = 14
     Warehouse names come from the data; Spark bounds the number of pivot values
     (``spark.sql.pivotMaxValues``) and fails rather than build an unbounded row.
     """
-    entries, _ = in_window(_metering(spark, raw_dir), days)
+    entries, _ = in_window(_metering(spark, raw_dir), days,
+                           ("warehouse_name", "usage_date", "credits_used"))
     out = (entries.filter(F.col("warehouse_name").isNotNull())
            .groupBy("usage_date").pivot("warehouse_name").agg(F.sum("credits_used")))
     value_cols = [c for c in out.columns if c != "usage_date"]
@@ -123,7 +140,8 @@ def month_to_date(daily: DataFrame, key: str = "warehouse_name") -> DataFrame:
 def quota_status(spark: SparkSession, raw_dir: str, monthly_quota: float = 100.0,
                  tiers: list[int] | None = None) -> DataFrame:
     tiers = tiers or QUOTA_TIERS
-    entries = metering_entries(_metering(spark, raw_dir)).filter(
+    entries = metering_entries(_metering(spark, raw_dir),
+                               ("warehouse_name", "usage_date", "credits_used")).filter(
         F.col("warehouse_name").isNotNull())
     daily = entries.groupBy("warehouse_name", "usage_date").agg(
         F.sum("credits_used").alias("daily_credits"))
