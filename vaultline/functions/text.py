@@ -43,3 +43,10 @@ def tokens(c) -> Column:
 def accepted_or_null(c: Column, values: list[str]) -> Column:
     """Keep the value when it is one of ``values``, else null."""
     return F.when(c.isin(values), c)
+
+
+def customer_label(first=None, last=None, region=None, risk=None) -> Column:
+    """'First Last - Region (RISK)', the display label of a customer (not a key)."""
+    return F.format_string("%s %s - %s (%s)", _col(first or "first_name"),
+                           _col(last or "last_name"), _col(region or "region"),
+                           _col(risk or "risk_tier"))
