@@ -40,14 +40,17 @@ def test_transactions_any_split_restart_and_replay(spark, tmp_path):
     src = str(tmp_path / "arrivals")
     root = str(tmp_path / "out")
     split_table("card_transactions", src, 4, only=[0, 1])
-    transactions.merge_transaction_stream(spark, src, root, max_files_per_trigger=1)
+    transactions.merge_transaction_stream(spark, src, root, max_files_per_trigger=1,
+                                          compact_every=3)
     split_table("card_transactions", src, 4, only=[2, 3])
-    fact = transactions.merge_transaction_stream(spark, src, root, max_files_per_trigger=1)
+    fact = transactions.merge_transaction_stream(spark, src, root, max_files_per_trigger=1,
+                                                 compact_every=3)
     want = oracle("upsert_transactions")
     assert_frames_equal(fact.toPandas(), want)
     # A rerun with no new arrivals plans no batch; a replayed batch id is a no-op.
-    again = transactions.merge_transaction_stream(spark, src, root, max_files_per_trigger=1)
-    table = transactions.fact_table(spark, root)
+    again = transactions.merge_transaction_stream(spark, src, root, max_files_per_trigger=1,
+                                                  compact_every=3)
+    table = transactions.fact_table(spark, root, compact_every=3)
     transactions.merge_batch(table)(spark.read.parquet(src), 0)
     assert_frames_equal(table.current().toPandas(), want)
     assert again.count() == len(want)
@@ -55,7 +58,8 @@ def test_transactions_any_split_restart_and_replay(spark, tmp_path):
 
 def test_usage_rollup_in_arrival_order(spark, tmp_path):
     src = split_table("metering_intervals", str(tmp_path / "arrivals"), 5, order="arrived_at")
-    out = usage.usage_rollup(spark, src, str(tmp_path / "out"), max_files_per_trigger=1)
+    out = usage.usage_rollup(spark, src, str(tmp_path / "out"), max_files_per_trigger=1,
+                             compact_every=2)
     assert_frames_equal(out.toPandas(), oracle("usage_rollup_stream"))
     late = spark.read.parquet(str(tmp_path / "out" / "late_metering"))
     assert late.count() > 0
@@ -70,7 +74,8 @@ def test_spend_alerts_in_arrival_order(spark, tmp_path):
 def test_thread_state_out_of_order(spark, tmp_path):
     src = split_table("agent_replies", str(tmp_path / "arrivals"), 4)
     out = threads.thread_states(spark, src, str(tmp_path / "out"),
-                                idle_timeout_ms=3650 * 24 * 3600 * 1000, max_files_per_trigger=1)
+                                idle_timeout_ms=3650 * 24 * 3600 * 1000, max_files_per_trigger=1,
+                                compact_every=2)
     assert_frames_equal(out.toPandas(), oracle("thread_state_stream"))
 
 

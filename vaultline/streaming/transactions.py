@@ -1,10 +1,12 @@
 """Streaming transaction upsert: corrections and late rows merged into the fact.
 
 Arrivals are read as a file stream; each micro-batch is merged into the
-transaction fact by txn_id, newest ingested_at winning, through an
-exactly-once versioned table. No late-data cut-off applies: a correction
-days later still replaces the old version, an older version never replaces
-a newer one, and a replayed batch id changes nothing.
+transaction fact by txn_id, newest ingested_at winning, through a
+merge-on-read table: a batch appends only its own rows and the fact is the
+newest row per txn_id over the last snapshot and later batches. No late-data
+cut-off applies: a correction days later still replaces the old version, an
+older version never replaces a newer one, and a replayed batch id changes
+nothing.
 """
 
 from __future__ import annotations
@@ -16,32 +18,32 @@ from vaultline.plans.marts import current_transactions
 from vaultline.session import new_run_dir
 from vaultline.sources.raw import table_path
 from vaultline.sources.schemas import RAW_SCHEMAS, schema_of
-from vaultline.streaming.tables import VersionedTable, file_stream, run_available, upsert_newest
+from vaultline.streaming.tables import MergeOnReadTable, file_stream, run_available
 
 FACT_SCHEMA = "txn_id long, customer_id string, amount double, merchant string, " \
               "channel string, txn_timestamp timestamp_ntz, is_flagged boolean, " \
               "ingested_at timestamp_ntz"
 
 
-def fact_table(spark: SparkSession, root: str) -> VersionedTable:
-        return VersionedTable(spark, f"{root}/fct_transactions", schema_of(FACT_SCHEMA))
+def fact_table(spark: SparkSession, root: str, compact_every: int = 50) -> MergeOnReadTable:
+    return MergeOnReadTable(spark, f"{root}/fct_transactions", schema_of(FACT_SCHEMA),
+                            ["txn_id"], lambda: [F.col("ingested_at").desc()], compact_every)
 
 
-def merge_batch(table: VersionedTable):
+def merge_batch(table: MergeOnReadTable):
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        incoming = current_transactions(batch)
-        merged = upsert_newest(table.current(), incoming, ["txn_id"],
-                               [F.col("ingested_at").desc()])
-        table.commit(batch_id, merged)
+        # Versions within the batch are reduced first; across batches on read.
+        table.append(batch_id, current_transactions(batch))
     return merge
 
 
 def merge_transaction_stream(spark: SparkSession, source: str, root: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             compact_every: int = 50) -> DataFrame:
     """Process all available arrivals under ``source`` into the fact under ``root``."""
-    table = fact_table(spark, root)
+    table = fact_table(spark, root, compact_every)
     stream = file_stream(spark, source, RAW_SCHEMAS["card_transactions"], max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge_batch(table)),
                   f"{root}/_checkpoints/transactions")

@@ -22,7 +22,8 @@ from vaultline.plans.usage import QUOTA_TIERS, month_to_date, tier_reached
 from vaultline.session import new_run_dir
 from vaultline.sources.raw import table_path
 from vaultline.sources.schemas import RAW_SCHEMAS, schema_of
-from vaultline.streaming.tables import AppendLog, VersionedTable, file_stream, run_available
+from vaultline.streaming.tables import (AppendLog, MergeOnReadTable, VersionedTable, file_stream,
+                                        run_available)
 
 ARRIVAL_LAG = "3 hours"
 # Commit id of the pass that runs once the input is exhausted; above any batch id.
@@ -61,25 +62,23 @@ def on_time_rollup(stream: DataFrame) -> DataFrame:
 
 
 def usage_rollup(spark: SparkSession, source: str, root: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Run both streams over the available arrivals; return the rollup table."""
     schema = RAW_SCHEMAS["metering_intervals"]
     late = normalised(file_stream(spark, source, schema, max_files_per_trigger)).filter(is_late())
     run_available(late.drop("_event_time").writeStream.format("parquet")
                   .option("path", f"{root}/late_metering"), f"{root}/_checkpoints/late")
 
-    table = VersionedTable(spark, f"{root}/usage_daily", ROLLUP_SCHEMA)
-    keys = ["usage_date", "warehouse_name", "service_type"]
+    # Update mode emits each changed group with its full aggregate: the latest
+    # batch's row of a group is its value. Null warehouse names form a group.
+    table = MergeOnReadTable(spark, f"{root}/usage_daily", ROLLUP_SCHEMA,
+                             ["usage_date", "warehouse_name", "service_type"],
+                             lambda: [F.col("_batch").desc()], compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty() or table.committed(batch_id):
             return
-        changed = batch.select(*[f.name for f in ROLLUP_SCHEMA.fields])
-        # Null warehouse names form their own group: compare keys null-safely.
-        cur = table.current()
-        merged = cur.join(changed.select(*keys), [cur[k].eqNullSafe(changed[k]) for k in keys],
-                          "left_anti").unionByName(changed)
-        table.commit(batch_id, merged)
+        table.append(batch_id, batch.select(*[f.name for f in ROLLUP_SCHEMA.fields]))
 
     rollup = on_time_rollup(file_stream(spark, source, schema, max_files_per_trigger))
     run_available(rollup.writeStream.outputMode("update").foreachBatch(upsert),
