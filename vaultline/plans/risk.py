@@ -100,3 +100,40 @@ def customer_risk_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
                          current_transactions(read_table(spark, raw_dir, "card_transactions")),
                          current_disputes(read_table(spark, raw_dir, "txn_disputes")),
                          distinct_alerts(read_table(spark, raw_dir, "fraud_alerts")))
+
+
+# Age buckets of open disputes, in days open: label and inclusive lower bound.
+AGE_BUCKETS = [("0-30", 0), ("31-60", 31), ("61-90", 61), ("90+", 91)]
+
+
+def aging(disputes: DataFrame) -> DataFrame:
+    """Open disputes per reason code and age bucket, with the oldest age in each."""
+    bucket = None
+    for label, low in sorted(AGE_BUCKETS, key=lambda b: b[1]):
+        bucket = (F.when(F.col("dispute_days_open") >= low, label) if bucket is None
+                  else F.when(F.col("dispute_days_open") >= low, label).otherwise(bucket))
+    return (disputes.filter(F.col("dispute_closed_at").isNull())
+            .groupBy("reason_code", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("open_disputes"),
+                 F.max("dispute_days_open").alias("max_days_open")))
+
+
+def dispute_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open disputes by reason and age, for follow-up before resolution deadlines."""
+    return aging(current_disputes(read_table(spark, raw_dir, "txn_disputes")))
+
+
+def merchant_flag_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per merchant: transactions, flagged count and share, flagged volume.
+
+    Merchants are long-tailed, so the aggregation combines on the map side
+    before its one shuffle; a null merchant is its own group.
+    """
+    txns = current_transactions(read_table(spark, raw_dir, "card_transactions"))
+    flagged = _flagged()
+    return (txns.groupBy("merchant")
+            .agg(F.count(F.lit(1)).alias("txn_count"),
+                 F.count_if(flagged).alias("flagged_count"),
+                 F.sum(F.when(flagged, F.col("amount")).otherwise(F.lit(0.0)))
+                  .alias("flagged_volume"))
+            .withColumn("flagged_share", F.col("flagged_count") / F.col("txn_count")))

@@ -151,3 +151,20 @@ def quota_status(spark: SparkSession, raw_dir: str, monthly_quota: float = 100.0
             .withColumn("tier_reached", tier_reached(F.col("pct_of_quota"), tiers))
             .select("warehouse_name", "usage_date", "daily_credits", "month_to_date",
                     "pct_of_quota", "tier_reached"))
+
+
+def late_metering_summary(spark: SparkSession, raw_dir: str, lag_hours: int = 3) -> DataFrame:
+    """Per usage date and service: entries, entries arriving too late, their credits.
+
+    A row is late when it arrives more than ``lag_hours`` after its interval
+    ends; late rows are what the streaming rollup sets aside.
+    """
+    m = _metering(spark, raw_dir).select(
+        "entry_id", "service_type", F.to_date("start_time").alias("usage_date"), "credits_used",
+        (F.col("arrived_at") > F.col("end_time") + F.make_interval(
+            hours=F.lit(lag_hours))).alias("late"))
+    entries = distinct_by_key(m, ["entry_id"])
+    return (entries.groupBy("usage_date", "service_type")
+            .agg(F.count(F.lit(1)).alias("entries"), F.count_if("late").alias("late_entries"),
+                 F.sum(F.when(F.col("late"), F.col("credits_used")).otherwise(F.lit(0.0)))
+                  .alias("late_credits")))
