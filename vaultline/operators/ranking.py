@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.session import checkpoint_root
+
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
                 n: int | None = None) -> DataFrame:
@@ -28,11 +30,16 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     partition i+1), numbered within their partition, then shifted by the row
     count of all earlier partitions. Only one row per partition travels to
     compute the offsets. ``order`` must be a total order (end with a unique key).
+
+    The numbered rows are checkpointed (to the shared checkpoint folder) before
+    they are counted: range bounds come from sampling, and a recomputed range
+    exchange could sample different bounds than the one that numbered the rows.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))).checkpoint()
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
