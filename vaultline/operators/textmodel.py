@@ -20,7 +20,7 @@ from vaultline.functions.text import TOKEN_SPLIT
 
 # Hashed feature space per n-gram order. Kept small: the coefficient matrix
 # travels to every task on each optimiser iteration.
-FEATURE_BITS = 14
+FEATURE_BITS = 12
 
 
 def classifier_pipeline(text_col: str, label_col: str, reg: float = 0.01,
