@@ -51,3 +51,11 @@ def test_customer_label_and_udf(spark):
     df.createOrReplaceTempView("people")
     assert spark.sql("SELECT shout(first_name) FROM people").first()[0] == "ANN!"
     assert isinstance(pd.Series(["a"]).str.upper(), pd.Series)
+
+
+def test_presentation_helpers(spark):
+    from vaultline.functions.text import amount_text, date_text, escape_dollars
+    df = spark.createDataFrame([("Total $5", dt.datetime(2025, 3, 4, 5, 6), 1234.5)],
+                               "t string, ts timestamp_ntz, a double")
+    row = df.select(escape_dollars("t"), date_text("ts"), amount_text("a")).first()
+    assert tuple(row) == ("Total \\$5", "2025-03-04", "1,234.50")

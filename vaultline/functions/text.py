@@ -50,3 +50,18 @@ def customer_label(first=None, last=None, region=None, risk=None) -> Column:
     return F.format_string("%s %s - %s (%s)", _col(first or "first_name"),
                            _col(last or "last_name"), _col(region or "region"),
                            _col(risk or "risk_tier"))
+
+
+def escape_dollars(c) -> Column:
+    """'$' as '\\$' for text shown through a Markdown renderer (stored text keeps '$')."""
+    return F.replace(_col(c), F.lit("$"), F.lit("\\$"))
+
+
+def date_text(c) -> Column:
+    """A timestamp shown as its calendar date, 'yyyy-MM-dd'."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def amount_text(c) -> Column:
+    """An amount shown with thousands separators and two decimals, e.g. '1,234.50'."""
+    return F.format_number(_col(c), 2)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.replies import (block_type, carried, get_long, has_path, is_json_string,
+from vaultline.functions.replies import (block_type, carried, get_long, is_json_string,
                                          kept_blocks, parsed)
 from vaultline.operators.versions import distinct_by_key
 from vaultline.sources.raw import read_table
@@ -160,5 +160,3 @@ def page_access(spark: SparkSession, raw_dir: str) -> DataFrame:
     return role_pages_access(read_table(spark, raw_dir, "agent_replies"),
                              read_table(spark, raw_dir, "role_pages"))
 
-
-__all__ = ["has_path"]

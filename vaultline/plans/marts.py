@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.text import accepted_or_null, clean, clean_lower, clean_upper
+from vaultline.functions.text import accepted_or_null, clean, clean_upper
 from vaultline.operators.versions import distinct_by_key, newest_per_key
 
 RISK_TIERS = ["LOW", "MEDIUM", "HIGH"]
@@ -86,7 +86,3 @@ def distinct_alerts(fraud_alerts: DataFrame) -> DataFrame:
 def distinct_tickets(support_tickets: DataFrame) -> DataFrame:
     return distinct_by_key(support_tickets, ["ticket_id"])
 
-
-__all__ = ["current_customers", "customer_dimension", "current_transactions",
-           "current_disputes", "distinct_alerts", "distinct_tickets", "valid_risk_tier",
-           "clean_lower"]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import clean_upper
-from vaultline.plans.usage import QUOTA_TIERS, month_to_date, tier_reached
+from vaultline.plans.usage import QUOTA_TIERS, month_to_date
 from vaultline.session import new_run_dir
 from vaultline.sources.raw import table_path
 from vaultline.sources.schemas import RAW_SCHEMAS, schema_of
