@@ -83,13 +83,13 @@ def test_thread_state_out_of_order(spark, tmp_path):
 def test_document_ingest_and_index_refresh(spark, tmp_path, parts):
     src = split_table("doc_uploads", str(tmp_path / "arrivals"), parts, order="last_modified")
     root = str(tmp_path / "out")
-    store = documents.ingest_documents(spark, src, root, max_files_per_trigger=1)
+    store = documents.ingest_documents(spark, src, root, max_files_per_trigger=1, compact_every=2)
     assert_frames_equal(store.ledger.current().toPandas(), oracle("document_ingest"))
-    index = documents.refresh_index(spark, store.changes_dir, root).select(
+    index = documents.refresh_index(spark, store.changes_dir, root, compact_every=2).select(
         "term", "chunk_id", "tf", "chunk_tokens")
     assert_frames_equal(index.toPandas(), oracle("index_refresh_stream"))
     # Re-delivering an arrival already processed changes nothing.
     pq.write_table(pq.read_table(os.path.join(src, "part-000.parquet")),
                    os.path.join(src, "replay.parquet"))
-    store = documents.ingest_documents(spark, src, root, max_files_per_trigger=1)
+    store = documents.ingest_documents(spark, src, root, max_files_per_trigger=1, compact_every=2)
     assert_frames_equal(store.ledger.current().toPandas(), oracle("document_ingest"))
