@@ -1,8 +1,8 @@
 """The named queries. Each public query function takes ``(spark, raw_dir)``.
 
-Some queries carry a reference SQL text (DuckDB dialect) in a ``.sql`` file of
-the same name in this folder; the test suite runs it over the same tables and
-compares results.
+Most queries carry a SQL text (DuckDB dialect) stating their result, in a
+``.sql`` file of the same name in this folder; the test suite runs it over the
+same tables and compares results.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
+    """The SQL text (DuckDB dialect) that states the result of query ``name``."""
     return (resources.files(__package__) / f"{name}.sql").read_text()
 
 
