@@ -134,9 +134,14 @@ def simhash_buckets(vecs: DataFrame, tables: int, bits: int, seed: int = 7) -> D
         "vec_id", "vec", "m.table", "m.bucket")
 
 
-def approx_neighbours(vecs: DataFrame, k: int, tables: int = 24, bits: int = 3,
+def approx_neighbours(vecs: DataFrame, k: int, tables: int = 12, bits: int = 2,
                       block_size: int = 1024, seed: int = 7) -> DataFrame:
-    """Top-k among vectors sharing a SimHash bucket in at least one table."""
+    """Top-k among vectors sharing a SimHash bucket in at least one table.
+
+    Each table scores about n^2 / 2^bits pairs. More bits per table make
+    buckets smaller and pay off on clustered embeddings; on near-isotropic
+    ones every setting that reaches high recall scores a few times n^2 pairs.
+    """
     buckets = simhash_buckets(vecs, tables, bits, seed)
     return rank_neighbours(block_top_k(buckets, k, block_size, ["table", "bucket"]), k)
 
