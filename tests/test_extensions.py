@@ -37,6 +37,7 @@ def test_by_key_pushes_filter(spark, tmp_path):
 
 
 def test_request_body_omits_nulls(spark):
+    # A made-up prompt and ids for the test.
     df = spark.createDataFrame([("hi", 5, None)], "p string, t long, m long")
     body = df.select(request_body(F.col("p"), F.col("t"), F.col("m")).alias("b")).first().b
     assert body == ('{"messages":[{"role":"user","content":[{"type":"text","text":"hi"}]}],'
@@ -44,6 +45,7 @@ def test_request_body_omits_nulls(spark):
 
 
 def test_customer_label_and_udf(spark):
+    # A made-up customer for the test.
     df = spark.createDataFrame([("Ann", "Lee", "WEST", "LOW")],
                                "first_name string, last_name string, region string, risk_tier string")
     assert df.select(customer_label()).first()[0] == "Ann Lee - WEST (LOW)"
