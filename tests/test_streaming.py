@@ -67,7 +67,8 @@ def test_usage_rollup_in_arrival_order(spark, tmp_path):
 
 def test_spend_alerts_in_arrival_order(spark, tmp_path):
     src = split_table("metering_intervals", str(tmp_path / "arrivals"), 5, order="arrived_at")
-    out = usage.spend_alerts(spark, src, str(tmp_path / "out"), max_files_per_trigger=1)
+    out = usage.spend_alerts(spark, src, str(tmp_path / "out"), max_files_per_trigger=1,
+                             compact_every=2)
     assert_frames_equal(out.toPandas(), oracle("spend_tier_alerts"))
 
 

@@ -22,8 +22,7 @@ from vaultline.plans.usage import QUOTA_TIERS, month_to_date
 from vaultline.session import new_run_dir
 from vaultline.sources.raw import table_path
 from vaultline.sources.schemas import RAW_SCHEMAS, schema_of
-from vaultline.streaming.tables import (AppendLog, MergeOnReadTable, VersionedTable, file_stream,
-                                        run_available)
+from vaultline.streaming.tables import MergeOnReadTable, VersionedTable, file_stream, run_available
 
 ARRIVAL_LAG = "3 hours"
 # Commit id of the pass that runs once the input is exhausted; above any batch id.
@@ -109,7 +108,7 @@ def crossings(log: DataFrame, monthly_quota: float, tiers: list[int]) -> DataFra
 
 def spend_alerts(spark: SparkSession, source: str, root: str, monthly_quota: float = 100.0,
                  tiers: list[int] | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Append each (warehouse, month, tier) alert once.
 
     Each batch's counted rows are appended to a metering log; months the batch
@@ -119,7 +118,10 @@ def spend_alerts(spark: SparkSession, source: str, root: str, monthly_quota: flo
     alert is final, so a last pass appends the rest.
     """
     tiers = tiers or QUOTA_TIERS
-    log = AppendLog(spark, f"{root}/metering_log", LOG_SCHEMA)
+    # Counted rows keyed by entry: a re-delivered copy never counts twice, and
+    # compaction bounds the number of batch files a read has to merge.
+    log = MergeOnReadTable(spark, f"{root}/metering_log", LOG_SCHEMA, ["entry_id"],
+                           lambda: [F.col("_batch").asc()], compact_every)
     alerts = VersionedTable(spark, f"{root}/spend_alerts", ALERT_SCHEMA)
     keys = ["warehouse_name", "month_start", "tier"]
 
