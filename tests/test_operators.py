@@ -186,3 +186,30 @@ def test_tokens_and_clean(spark):
     rows = df.select(tokens("t").alias("k"), clean("t").alias("c")).collect()
     assert rows[0].k == ["straße", "kyc", "status"] and rows[0].c == "Straße, KYC-status!"
     assert rows[1].k == [] and rows[1].c is None
+
+
+def test_search_literal_escapes_wildcards(spark):
+    rows = [("c1", "A_b", "X"), ("c2", "Axb", "Y"), ("c3", "50%", "Z"), ("c4", "50x", "W")]
+    df = spark.createDataFrame([r + ("R", "LOW") for r in rows],
+                               "customer_id string, first_name string, last_name string, "
+                               "region string, risk_tier string")
+    assert [r[0] for r in search_customers(df, "a_b").collect()] == ["c1", "c2"]
+    assert [r[0] for r in search_customers(df, "a_b", literal=True).collect()] == ["c1"]
+    assert [r[0] for r in search_customers(df, "0%", literal=True).collect()] == ["c3"]
+
+
+def test_usage_window_parameters(spark, tmp_path):
+    rows = [(i, "WH", svc, dt.datetime(2025, 1, d, 1), dt.datetime(2025, 1, d, 2), 1.0,
+             dt.datetime(2025, 1, d, 3)) for i, (d, svc) in enumerate(
+        [(1, "AI_SERVICES"), (5, "AI_SERVICES"), (9, "CLOUD_SERVICES"), (10, "AI_SERVICES")])]
+    spark.createDataFrame(rows, "entry_id long, warehouse_name string, service_type string, "
+                                "start_time timestamp_ntz, end_time timestamp_ntz, "
+                                "credits_used double, arrived_at timestamp_ntz").write.parquet(
+        str(tmp_path / "metering_intervals.parquet"))
+    from vaultline.plans import usage
+    raw = str(tmp_path)
+    assert usage.last7_credits(spark, raw).first().credits == 3.0
+    assert usage.last7_credits(spark, raw, as_of=dt.date(2025, 1, 6)).first().credits == 2.0
+    assert usage.last7_credits(spark, raw, as_of=dt.date(2025, 1, 4)).first().credits == 1.0
+    only_ai = usage.daily_credits(spark, raw, service_types=["AI_SERVICES"]).collect()
+    assert sorted(r.usage_date.day for r in only_ai) == [1, 5, 10]

@@ -47,11 +47,19 @@ def newest_usage_date(metering: DataFrame) -> Column:
 
 def in_window(metering: DataFrame, days: int,
               columns: tuple[str, ...] = ("service_type", "usage_date", "credits_used"),
+              as_of=None, service_types: list[str] | None = None,
               ) -> tuple[DataFrame, Column]:
-    """Entries with usage_date >= as_of - days, and the as_of column."""
-    as_of = newest_usage_date(metering)
+    """Entries with as_of - days <= usage_date <= as_of, and the as_of column.
+
+    ``as_of`` defaults to the newest usage date in the data; ``service_types``
+    (default: all) restricts the services counted.
+    """
+    as_of = newest_usage_date(metering) if as_of is None else F.lit(as_of).cast("date")
     start = F.date_sub(as_of, days)
-    kept = metering.filter(F.col("start_time") >= start.cast("timestamp_ntz"))
+    kept = metering.filter((F.col("start_time") >= start.cast("timestamp_ntz"))
+                           & (F.col("start_time") < F.date_add(as_of, 1).cast("timestamp_ntz")))
+    if service_types is not None:
+        kept = kept.filter(F.col("service_type").isin(service_types))
     return metering_entries(kept, columns).filter(F.col("usage_date") >= start), as_of
 
 
@@ -63,8 +71,10 @@ def credits_by_day_and_service(entries: DataFrame) -> DataFrame:
     return entries.groupBy("usage_date", "service_type").agg(F.sum("credits_used").alias("credits"))
 
 
-def daily_credits(spark: SparkSession, raw_dir: str, days: int = 14) -> DataFrame:
-    entries, _ = in_window(_metering(spark, raw_dir), days)
+def daily_credits(spark: SparkSession, raw_dir: str, days: int = 14, as_of=None,
+                  service_types: list[str] | None = None) -> DataFrame:
+    entries, _ = in_window(_metering(spark, raw_dir), days, as_of=as_of,
+                           service_types=service_types)
     return credits_by_day_and_service(entries)
 
 
@@ -75,16 +85,19 @@ def warehouse_credits(spark: SparkSession, raw_dir: str, days: int = 14) -> Data
             .groupBy("warehouse_name", "usage_date").agg(F.sum("credits_used").alias("credits")))
 
 
-def latest_day_credits(spark: SparkSession, raw_dir: str) -> DataFrame:
+def latest_day_credits(spark: SparkSession, raw_dir: str,
+                       service_types: list[str] | None = None) -> DataFrame:
     m = _metering(spark, raw_dir)
-    entries, as_of = in_window(m, 0)
+    entries, as_of = in_window(m, 0, service_types=service_types)
     return entries.agg(F.sum("credits_used").alias("credits")).select(
         as_of.alias("usage_date"), F.coalesce("credits", F.lit(0.0)).alias("credits"))
 
 
-def last7_credits(spark: SparkSession, raw_dir: str, days: int = 7) -> DataFrame:
+def last7_credits(spark: SparkSession, raw_dir: str, days: int = 7, as_of=None,
+                  service_types: list[str] | None = None) -> DataFrame:
     """Credits from as_of - 7 days to as_of inclusive: 8 calendar dates by design."""
-    entries, as_of = in_window(_metering(spark, raw_dir), days)
+    entries, as_of = in_window(_metering(spark, raw_dir), days, as_of=as_of,
+                               service_types=service_types)
     return entries.agg(F.sum("credits_used").alias("credits")).select(
         F.date_sub(as_of, days).alias("from_date"), as_of.alias("to_date"),
         F.coalesce("credits", F.lit(0.0)).alias("credits"))
