@@ -21,7 +21,8 @@ from vaultline.sources.store import write_table
 
 CATEGORIES = ["BILLING", "FRAUD_DISPUTE", "KYC_ACCOUNT", "TECHNICAL_ISSUE", "GENERAL_INQUIRY",
               "COMPLAINT"]
-SUMMARY_TICKETS = 5
+# Topics listed per customer summary, most frequent first.
+SUMMARY_TOPICS = 10
 SUMMARY_CHARS = 1000
 
 
@@ -100,7 +101,7 @@ SENTENCE_END = r"(?<=[.!?])\s+"
 
 
 def intent_sentence(text: Column) -> Column:
-    """The first sentence that carries no personal phrase, greeting removed."""
+    """The first sentence that carries no personal phrase, greeting and final stop removed."""
     sentences = F.split(text, SENTENCE_END)
 
     def personal(s: Column) -> Column:
@@ -108,27 +109,36 @@ def intent_sentence(text: Column) -> Column:
                 | s.contains("[EMAIL]") | s.contains("[PHONE_NUMBER]"))
 
     kept = F.filter(sentences, lambda s: ~personal(s) & (F.length(clean(s)) > 0))
-    return clean(F.regexp_replace(F.element_at(kept, 1), GREETING, ""))
+    first = F.regexp_replace(F.element_at(kept, 1), GREETING, "")
+    return clean(F.regexp_replace(first, r"[.!?]+$", ""))
 
 
-def interaction_summaries(redacted: DataFrame, n: int = SUMMARY_TICKETS) -> DataFrame:
-    """Per customer: ticket count and the intents of the newest ``n`` tickets.
+def interaction_summaries(redacted: DataFrame, topics: int = SUMMARY_TOPICS) -> DataFrame:
+    """Per customer: ticket count and the topics the customer wrote about most.
 
-    Counting is a plain aggregation; the text uses at most ``n`` tickets per
-    customer (a map-side limited window), so a prolific customer never
-    gathers an unbounded list.
+    Every ticket counts: topics (intent sentences) are counted per customer and
+    ranked by frequency, then by the latest ticket; the summary lists the
+    leading ``topics`` with their counts, within the character budget. Counts
+    combine on the map side, so a prolific customer never gathers its tickets
+    in one place.
     """
     usable = redacted.filter(F.col("customer_id").isNotNull() & ~is_blank("redacted_text"))
     counts = usable.groupBy("customer_id").agg(F.count(F.lit(1)).alias("ticket_count"))
-    newest = rank_within(usable.select("customer_id", "ticket_id", "created_at",
-                                       intent_sentence(F.col("redacted_text")).alias("intent")),
-                         ["customer_id"], [F.col("created_at").desc(), F.col("ticket_id").desc()],
-                         "rn", n)
-    texts = newest.groupBy("customer_id").agg(
-        F.array_sort(F.collect_list(F.struct("rn", "intent"))).alias("_i"))
-    joined = F.array_join(F.array_distinct(F.transform("_i", lambda x: x["intent"])), "; ")
+    per_topic = (usable.select("customer_id", "created_at",
+                               F.coalesce(intent_sentence(F.col("redacted_text")),
+                                          F.lit("a general request")).alias("topic"))
+                 .groupBy("customer_id", "topic")
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("last")))
+    top = rank_within(per_topic, ["customer_id"],
+                      [F.col("n").desc(), F.col("last").desc(), F.col("topic").asc()], "rn",
+                      topics)
+    item = F.when(F.col("n") > 1, F.format_string("%s (%d tickets)", F.col("topic"), F.col("n"))) \
+            .otherwise(F.col("topic"))
+    texts = (top.select("customer_id", "rn", item.alias("item"))
+             .groupBy("customer_id")
+             .agg(F.array_sort(F.collect_list(F.struct("rn", "item"))).alias("_i")))
     summary = F.concat(F.lit("Customer wrote about: "),
-                       F.coalesce(F.when(joined != "", joined), F.lit("a general request")))
+                       F.array_join(F.transform("_i", lambda x: x["item"]), "; "))
     return (counts.join(texts, "customer_id")
             .select("customer_id", "ticket_count",
                     F.substring(summary, 1, SUMMARY_CHARS).alias("interaction_summary")))
