@@ -213,3 +213,15 @@ def test_usage_window_parameters(spark, tmp_path):
     assert usage.last7_credits(spark, raw, as_of=dt.date(2025, 1, 4)).first().credits == 1.0
     only_ai = usage.daily_credits(spark, raw, service_types=["AI_SERVICES"]).collect()
     assert sorted(r.usage_date.day for r in only_ai) == [1, 5, 10]
+
+
+def test_rank_within_spread_matches_window_with_hot_key(spark):
+    from vaultline.operators.ranking import rank_within_spread
+    rnd = random.Random(11)
+    # One key holds most rows; a null key and ties on the first order column included.
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.randint(0, 20), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, v int, id long").repartition(5)
+    order = [F.col("v").desc(), F.col("id").desc()]
+    got = rank_within_spread(df, ["k"], order, "r", partitions=6).select("id", "r")
+    want = df.select("id", F.row_number().over(Window.partitionBy("k").orderBy(*order)).alias("r"))
+    assert sorted(got.collect()) == sorted(want.collect())
