@@ -6,11 +6,12 @@ row, an invalid chart spec a flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.replies import (block_type, carried, get_long, is_json_string,
                                          kept_blocks, parsed)
+from vaultline.operators.ranking import rank_within_spread
 from vaultline.operators.versions import distinct_by_key
 from vaultline.sources.raw import read_table
 
@@ -103,14 +104,22 @@ def chart_checks(p: DataFrame) -> DataFrame:
 
 
 def thread_chain(p: DataFrame) -> DataFrame:
-    """Each reply linked to the previous reply of its session by send time."""
-    w = Window.partitionBy("session_thread").orderBy("sent_at", "reply_id")
-    req_parent = F.col("old_parent")
+    """Each reply linked to the previous reply of its session by send time.
+
+    Turn numbers come from a rank spread over range partitions (a session with
+    a huge share of replies is not one task); the previous reply is then an
+    equi-join on (session, turn - 1), whose keys are unique.
+    """
     asst = F.try_variant_get("v", "$.metadata.assistant_message_id", "bigint")
-    out = p.select(
-        "reply_id", "session_thread", F.row_number().over(w).alias("turn_no"),
-        F.lag("reply_id").over(w).alias("prev_reply_id"),
-        req_parent.alias("sent_parent"), F.lag(asst).over(w).alias("prev_assistant_id"))
+    turns = rank_within_spread(
+        p.select("reply_id", "session_thread", "sent_at", F.col("old_parent").alias("sent_parent"),
+                 asst.alias("asst")),
+        ["session_thread"], [F.col("sent_at").asc(), F.col("reply_id").asc()], "turn_no")
+    prev = turns.select(F.col("session_thread").alias("_s"), (F.col("turn_no") + 1).alias("_t"),
+                        F.col("reply_id").alias("prev_reply_id"),
+                        F.col("asst").alias("prev_assistant_id"))
+    out = turns.join(prev, (turns["session_thread"] == prev["_s"])
+                     & (turns["turn_no"] == prev["_t"]), "left")
     ok = F.when(F.col("turn_no") == 1, F.col("sent_parent").isNull()).otherwise(
         F.coalesce(F.col("sent_parent") == F.col("prev_assistant_id"), F.lit(False)))
     return out.select("reply_id", "session_thread", F.col("turn_no").cast("int").alias("turn_no"),
