@@ -61,3 +61,18 @@ def test_presentation_helpers(spark):
                                "t string, ts timestamp_ntz, a double")
     row = df.select(escape_dollars("t"), date_text("ts"), amount_text("a")).first()
     assert tuple(row) == ("Total \\$5", "2025-03-04", "1,234.50")
+
+
+def test_schema_mismatch_is_rejected(spark, tmp_path):
+    import pytest as _pytest
+
+    from vaultline.sources.raw import SchemaMismatch, verify_schema
+    good = ("role_name string, page_key string, allowed boolean")
+    spark.createDataFrame([("R", "chat", True)], good).write.parquet(
+        str(tmp_path / "role_pages.parquet"))
+    verify_schema(spark, str(tmp_path), "role_pages")
+    bad = tmp_path / "bad"
+    spark.createDataFrame([("R", "chat", 1)], "role_name string, page_key string, allowed int") \
+        .write.parquet(str(bad / "role_pages.parquet"))
+    with _pytest.raises(SchemaMismatch):
+        verify_schema(spark, str(bad), "role_pages")
