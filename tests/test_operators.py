@@ -225,3 +225,22 @@ def test_rank_within_spread_matches_window_with_hot_key(spark):
     got = rank_within_spread(df, ["k"], order, "r", partitions=6).select("id", "r")
     want = df.select("id", F.row_number().over(Window.partitionBy("k").orderBy(*order)).alias("r"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_exact_neighbours_many_blocks_match_bruteforce(spark):
+    import numpy as np
+
+    from vaultline.operators.vectors import exact_neighbours
+    rng = np.random.default_rng(4)
+    vecs = rng.standard_normal((90, 6))
+    vecs[5] = vecs[7]                       # an exact duplicate: a tie broken by id
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, [float(x) for x in unit[i]]) for i in range(90)],
+                               "vec_id long, vec array<double>")
+    got = exact_neighbours(df, 4, block_size=16).orderBy("vec_id", "rank").collect()
+    sims = np.round(unit @ unit.T, 12)
+    want = []
+    for i in range(90):
+        order = sorted((j for j in range(90) if j != i), key=lambda j: (-sims[i, j], j))[:4]
+        want += [(i, r + 1, j) for r, j in enumerate(order)]
+    assert [(r.vec_id, r.rank, r.neighbor_id) for r in got] == want

@@ -42,34 +42,48 @@ def usable_vectors(df: DataFrame, id_col: str = "vec_id", vec_col: str = "embedd
             .select("vec_id", F.transform("v", lambda x: x / F.col("_norm")).alias("vec")))
 
 
+def _top_k_rows(s: np.ndarray, qid: np.ndarray, cid: np.ndarray, k: int):
+    """Per row of the score matrix: the k best columns (score, then smaller id)."""
+    s = s.copy()
+    s[qid[:, None] == cid[None, :]] = -np.inf
+    kk = min(k, s.shape[1])
+    if kk == 0:
+        return [], [], []
+    kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
+    out_q, out_c, out_s = [], [], []
+    for i in range(s.shape[0]):
+        cand = np.nonzero(s[i] >= kth[i])[0]
+        cand = cand[np.isfinite(s[i, cand])]
+        pick = cand[np.lexsort((cid[cand], -s[i, cand]))[:kk]]
+        out_q.append(np.full(len(pick), qid[i]))
+        out_c.append(cid[pick])
+        out_s.append(s[i, pick])
+    return out_q, out_c, out_s
+
+
 def _top_k_cell(k: int):
+    """Score one unordered pair of blocks; top-k both ways from one matrix product."""
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_side"] == "q"]
-        c = pdf[pdf["_side"] == "c"].sort_values("vec_id", kind="stable")
-        if q.empty or c.empty:
-            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
-        qm = np.stack(q["vec"].to_numpy())
-        cm = np.stack(c["vec"].to_numpy())
-        qid = q["vec_id"].to_numpy()
-        cid = c["vec_id"].to_numpy()
-        s = np.round(qm @ cm.T, SCORE_DECIMALS)
-        s[qid[:, None] == cid[None, :]] = -np.inf
-        kk = min(k, s.shape[1])
-        out_q, out_c, out_s = [], [], []
-        kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
-        for i in range(s.shape[0]):
-            cand = np.nonzero(s[i] >= kth[i])[0]
-            cand = cand[np.isfinite(s[i, cand])]
-            order = np.lexsort((cid[cand], -s[i, cand]))[:kk]
-            pick = cand[order]
-            out_q.append(np.full(len(pick), qid[i]))
-            out_c.append(cid[pick])
-            out_s.append(s[i, pick])
-        if not out_q:
-            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
-        return pd.DataFrame({"vec_id": np.concatenate(out_q).astype("int64"),
-                             "neighbor_id": np.concatenate(out_c).astype("int64"),
-                             "cosine": np.concatenate(out_s).astype("float64")})
+        a = pdf[pdf["_side"] == "a"]
+        b = pdf[pdf["_side"] == "b"]
+        parts = ([], [], [])
+        if not a.empty and not b.empty:
+            am, bm = np.stack(a["vec"].to_numpy()), np.stack(b["vec"].to_numpy())
+            aid, bid = a["vec_id"].to_numpy(), b["vec_id"].to_numpy()
+            s = np.round(am @ bm.T, SCORE_DECIMALS)
+            directions = [_top_k_rows(s, aid, bid, k)]
+            if not bool(pdf["_same"].iloc[0]):
+                directions.append(_top_k_rows(s.T, bid, aid, k))
+            for got in directions:
+                for acc, part in zip(parts, got):
+                    acc.extend(part)
+        if not parts[0]:
+            return pd.DataFrame({"vec_id": pd.Series([], dtype="int64"),
+                                 "neighbor_id": pd.Series([], dtype="int64"),
+                                 "cosine": pd.Series([], dtype="float64")})
+        return pd.DataFrame({"vec_id": np.concatenate(parts[0]).astype("int64"),
+                             "neighbor_id": np.concatenate(parts[1]).astype("int64"),
+                             "cosine": np.concatenate(parts[2]).astype("float64")})
     return score
 
 
@@ -78,25 +92,30 @@ def block_top_k(vecs: DataFrame, k: int, block_size: int = 1024,
     """Top-k candidates per vector within each group (all vectors when no group).
 
     A group of n vectors is split into ceil(n / block_size) hash blocks; every
-    (query block, candidate block) cell of the group is scored once.
+    unordered pair of blocks (i <= j) of the group is one task, scored once
+    and read in both directions, so each pair of vectors is scored once.
     """
     groups = group_cols or []
-    sized = vecs
     if groups:
         sized = vecs.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*groups)))
     else:
-        sized = vecs.withColumn("_n", F.lit(None).cast("long"))
-        total = vecs.agg(F.count(F.lit(1))).scalar()
-        sized = sized.withColumn("_n", total)
+        sized = vecs.withColumn("_n", vecs.agg(F.count(F.lit(1))).scalar())
     nb = F.greatest(F.ceil(F.col("_n") / F.lit(block_size)), F.lit(1)).cast("int")
     blocked = sized.withColumn("_nb", nb).withColumn(
         "_b", F.pmod(F.xxhash64("vec_id"), F.col("_nb")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    q = blocked.select(*groups, "vec_id", "vec", F.col("_b").alias("_qb"),
-                       others.alias("_cb"), F.lit("q").alias("_side"))
-    c = blocked.select(*groups, "vec_id", "vec", others.alias("_qb"),
-                       F.col("_b").alias("_cb"), F.lit("c").alias("_side"))
-    cells = q.unionByName(c).groupBy(*groups, "_qb", "_cb")
+    # Block b is the first side of cells (b, j >= b) and the second side of (i < b, b).
+    later = F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("_b") - 1))
+    a = blocked.select(*groups, "vec_id", "vec", F.col("_b").alias("_i"), later.alias("_j"),
+                       F.lit("a").alias("_side"))
+    b = blocked.filter(F.col("_b") > 0).select(*groups, "vec_id", "vec", earlier.alias("_i"),
+                                               F.col("_b").alias("_j"), F.lit("b").alias("_side"))
+    # On the diagonal (i = j) the block meets itself: it is also its own second side.
+    diag = blocked.select(*groups, "vec_id", "vec", F.col("_b").alias("_i"),
+                          F.col("_b").alias("_j"), F.lit("b").alias("_side"))
+    cells = (a.unionByName(b).unionByName(diag)
+             .withColumn("_same", F.col("_i") == F.col("_j"))
+             .groupBy(*groups, "_i", "_j"))
     return cells.applyInPandas(_top_k_cell(k), PAIR_SCHEMA)
 
 
