@@ -42,27 +42,30 @@ def usable_vectors(df: DataFrame, id_col: str = "vec_id", vec_col: str = "embedd
             .select("vec_id", F.transform("v", lambda x: x / F.col("_norm")).alias("vec")))
 
 
-def _top_k_rows(s: np.ndarray, qid: np.ndarray, cid: np.ndarray, k: int):
-    """Per row of the score matrix: the k best columns (score, then smaller id)."""
-    s = s.copy()
-    s[qid[:, None] == cid[None, :]] = -np.inf
-    kk = min(k, s.shape[1])
-    if kk == 0:
-        return [], [], []
-    kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
-    out_q, out_c, out_s = [], [], []
-    for i in range(s.shape[0]):
-        cand = np.nonzero(s[i] >= kth[i])[0]
-        cand = cand[np.isfinite(s[i, cand])]
-        pick = cand[np.lexsort((cid[cand], -s[i, cand]))[:kk]]
-        out_q.append(np.full(len(pick), qid[i]))
-        out_c.append(cid[pick])
-        out_s.append(s[i, pick])
-    return out_q, out_c, out_s
+def _top_k_cell(k: int):
+    """Score one unordered pair of blocks; top-k both ways from one matrix product.
 
+    Everything the task runs is defined in this closure, so it reaches the
+    Python workers by value.
+    """
+    def _top_k_rows(s: np.ndarray, qid: np.ndarray, cid: np.ndarray, k: int):
+        """Per row of the score matrix: the k best columns (score, then smaller id)."""
+        s = s.copy()
+        s[qid[:, None] == cid[None, :]] = -np.inf
+        kk = min(k, s.shape[1])
+        if kk == 0:
+            return [], [], []
+        kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
+        out_q, out_c, out_s = [], [], []
+        for i in range(s.shape[0]):
+            cand = np.nonzero(s[i] >= kth[i])[0]
+            cand = cand[np.isfinite(s[i, cand])]
+            pick = cand[np.lexsort((cid[cand], -s[i, cand]))[:kk]]
+            out_q.append(np.full(len(pick), qid[i]))
+            out_c.append(cid[pick])
+            out_s.append(s[i, pick])
+        return out_q, out_c, out_s
 
-def _top_k_cell(k: int):
-    """Score one unordered pair of blocks; top-k both ways from one matrix product."""
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         a = pdf[pdf["_side"] == "a"]
         b = pdf[pdf["_side"] == "b"]
