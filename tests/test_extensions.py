@@ -76,3 +76,17 @@ def test_schema_mismatch_is_rejected(spark, tmp_path):
         .write.parquet(str(bad / "role_pages.parquet"))
     with _pytest.raises(SchemaMismatch):
         verify_schema(spark, str(bad), "role_pages")
+
+
+def test_run_data_tests_marks_failed_run(spark):
+    import glob
+
+    from tests.conftest import data_dir
+    from vaultline.plans import quality
+    from vaultline.session import checkpoint_root
+    results = {r.test_name: r for r in quality.run_data_tests(spark, data_dir("odd")).collect()}
+    assert not results["unique"].passed and results["unique"].failures > 0
+    root = checkpoint_root(spark).removeprefix("file:")
+    runs = glob.glob(f"{root}/vaultline-runs/run_data_tests/*")
+    newest = max(runs, key=os.path.getmtime)
+    assert spark.read.parquet(f"{newest}/run_status").first().run_status == "failed"
