@@ -14,6 +14,7 @@ are little-endian unsigned 32-bit integers, in ascending document order.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.llm.chunk_encoding import byte_letters
 from vaultline.llm.texts import documents, read_bytes, slices, tokenizer_path
 from vaultline.session import new_run_dir
 
@@ -30,6 +32,7 @@ BLOCK_SCHEMA = ("part int, block int, first_token long, doc_ids array<long>, n_t
 # Words with an apostrophe stay whole, since it may start a contraction; in the
 # others no token joins a letter with another kind of character.
 WORDS = re.compile(r"[^ ']*'[^ ]*|[^\W\d_]+|(?:[^\w ]|[\d_])+")
+WORD_END = "\x01"
 WORDS_WITHOUT_APOSTROPHE = re.compile(r"[^\W\d_]+|(?:[^\w ]|[\d_])+")
 
 
@@ -41,8 +44,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.end = end_id.to_bytes(4, "little")
         self.words: dict[str, bytes] = {}
+        self.letters = letter_merges(vocabulary)
         self.remembered = remembered
 
+    def learn(self, words: list[str]) -> None:
+        """Encode new words. Plain lower-case words need no normalisation, so all go in one call."""
+        import numpy as np
+        plain = [w for w in words if w.isalpha() and w.islower() and max(w) < "\u0250"]
+        bpe, id_of, size_of = self.letters
+        codes = np.array(bpe.encode_ordinary("".join(w + WORD_END for w in plain)), np.int64)
+        ends = np.cumsum([len(w.encode()) + 1 for w in plain])
+        at = (np.searchsorted(np.cumsum(size_of[codes]), ends) + 1) * 4
+        raw, start = id_of[codes].tobytes(), 0
+        for word, end in zip(plain, at.tolist()):
+            self.words[word] = raw[start:end]
+            start = end
+        rest = [w for w in words if w not in self.words]
+        self.words.update(zip(rest, self.library_ids(rest)))
+
     def library_ids(self, texts: list[str]) -> list[bytes]:
         import numpy as np
         return [np.array(e.ids, "<u4").tobytes() for e in
@@ -62,12 +81,36 @@ class WordEncoder:
             self.words.clear()
         # Marks such as <|endoftext|> inside a text are single ids; the library finds them.
         split = [None if "<|" in t else self.split(t) for t in texts]
-        fresh = list(set().union(*filter(None, split)) - self.words.keys())
-        self.words.update(zip(fresh, self.library_ids(fresh)))
+        self.learn(list(set().union(*filter(None, split)) - self.words.keys()))
         return [(b"".join(map(self.words.__getitem__, words)) if words is not None
                  else self.library_ids([text])[0]) + self.end for text, words in zip(texts, split)]
 
 
+def letter_merges(vocabulary: bytes):
+    """The vocabulary's merges over bytes, with WORD_END as the last byte of a word.
+
+    Returns the encoder, and per code of it the vocabulary's id and the length in bytes.
+    """
+    import numpy as np
+    import tiktoken
+    model = json.loads(vocabulary)["model"]
+    letters, suffix = byte_letters(), model["end_of_word_suffix"]
+
+    def as_bytes(piece: str) -> bytes:
+        stem = piece.removesuffix(suffix)
+        return bytes(letters[c] for c in stem) + (WORD_END.encode() if stem != piece else b"")
+
+    first = [p for p in model["vocab"] if len(p.removesuffix(suffix)) == 1]
+    made = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    pieces = sorted(first, key=lambda p: p.endswith(suffix)) + made
+    ranks = {as_bytes(p): i for i, p in reversed(list(enumerate(pieces)))}
+    ranks.setdefault(WORD_END.encode(), len(pieces))
+    id_of = np.array([model["vocab"][p] for p in pieces] + [0], "<u4")
+    size_of = np.array([len(as_bytes(p)) for p in pieces] + [1], np.int64)
+    return tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks,
+                             special_tokens={}), id_of, size_of
+
+
 def train_dictionary(docs: DataFrame, vocabulary: bytes, end_id: int, sampled: int,
                      size: int) -> bytes:
     """A zstandard dictionary from the id arrays of ``sampled`` documents chosen by hash.
