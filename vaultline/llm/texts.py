@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-LATIN_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
+from pyspark.sql.types import StringType
 
 def documents(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.parquet(f"{raw_dir}/documents.parquet")
@@ -19,9 +18,10 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def lower_latin(text: Column) -> Column:
-    """Lower-case the letters A to Z and nothing else."""
-    return F.translate(text, LATIN_UPPER, LATIN_UPPER.lower())
+@F.pandas_udf(StringType())
+def lower_latin(texts: pd.Series) -> pd.Series:
+    """Lower-case the letters A to Z and nothing else; null counts as empty."""
+    return pd.Series([(t or "").encode().lower().decode() for t in texts], dtype=object)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
