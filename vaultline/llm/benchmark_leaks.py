@@ -41,11 +41,11 @@ def template_of(text: Column) -> Column:
 
 def windows(texts: DataFrame, key: str, size: int) -> DataFrame:
     """(key, position, window): the hash of every run of ``size`` template words."""
-    words = texts.select(key, template_of(text_or_empty()).alias("words")).filter(
-        F.size("words") >= size)
-    hashes = F.transform(F.sequence(F.lit(1), F.size("words") - (size - 1)),
-                         lambda i: F.xxhash64(F.slice("words", i, size)))
-    return words.select(key, F.posexplode(hashes).alias("position", "window"))
+    words = texts.select(key, template_of(text_or_empty()).alias("words"))
+    # No filter on the word count: pushed below, it would build every template twice.
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - (size - 1)))
+    return words.select(key, F.posexplode(F.transform(
+        starts, lambda i: F.xxhash64(F.slice("words", i, size)))).alias("position", "window"))
 
 
 def slots(texts: DataFrame, key: str) -> DataFrame:

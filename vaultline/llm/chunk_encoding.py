@@ -32,22 +32,24 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ROLL = 6364136223846793005  # odd, so it has an inverse modulo 2**64
 
 
+def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
+    """A hash of every run of ``window`` values, which depends on these values alone."""
+    # sum(v[i] * r**i) over the window, times r**-start.
+    powers, inverse = np.full(len(values), ROLL, np.uint64), np.full(
+        len(values), pow(ROLL, -1, 2**64), np.uint64)
+    powers[:1] = inverse[:1] = 1
+    powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+    sums = np.r_[np.uint64(0), np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers,
+                                         dtype=np.uint64)]
+    hashes = (sums[window:] - sums[:-window]) * inverse[:max(0, len(values) - window + 1)]
+    hashes ^= hashes >> np.uint64(29)
+    return hashes * np.uint64(0x9E3779B97F4A7C15)
+
+
 def cut_points(text: str, window: int = 16, mean_chars: int = 512) -> list[int]:
     """Positions where the hash of the last ``window`` characters falls low."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    if len(points) <= window:
-        return [0, len(text)]
-    # sum(c[i] * r**i) over a window, times r**-start, depends on the characters alone.
-    powers = np.full(len(points), ROLL, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    inverse = np.full(len(points), pow(ROLL, -1, 2**64), np.uint64)
-    inverse[0] = 1
-    inverse = np.multiply.accumulate(inverse)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(points * powers, dtype=np.uint64)])
-    hashes = (sums[window:] - sums[:-window]) * inverse[:len(points) - window + 1]
-    low = (hashes * np.uint64(0x9E3779B97F4A7C15)) < np.uint64(2**64 // mean_chars)
-    cuts = np.flatnonzero(low) + window
+    hashes = rolling_hashes(np.frombuffer(text.encode("utf-32-le"), np.uint32), window)
+    cuts = np.flatnonzero(hashes < np.uint64(2**64 // mean_chars)) + window
     return [0, *cuts[cuts < len(text)].tolist(), len(text)]
 
 
