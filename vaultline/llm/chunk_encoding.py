@@ -88,7 +88,7 @@ class ChunkCodec:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
     def prepare(self, chunks: set[str]) -> None:
-        """Encode chunks that no earlier document had: (text before the first break, ids, text after the last)."""
+        """Encode new chunks: the text before the first break, the ids, the text after the last."""
         split = {c: PIECES.findall(c) for c in chunks}
         fresh = {p for ps in split.values() for p in ps[1:-1]} - self.pieces.keys()
         if fresh:

@@ -10,6 +10,7 @@ counts more than once are compared byte by byte.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,10 +67,15 @@ def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     slice_bits = max(4, (4 * parts - 1).bit_length())
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            new = batch["fingerprint"].to_numpy(np.int64).view(np.uint64)
-            held, counts = summed(np.r_[held, new], np.r_[counts, np.ones(len(new), np.int64)])
+        held, counts, new, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                new.append(batch["fingerprint"].to_numpy(np.int64).view(np.uint64))
+                size += len(new[-1])
+            if size > max(len(held), 500_000) or batch is None:  # sorts add up to n log n
+                held, counts = summed(np.concatenate([held, *new]),
+                                      np.r_[counts, np.ones(size, np.int64)])
+                new, size = [], 0
         yield pack(held, counts, slice_bits)
 
     def merge(filters: pd.DataFrame) -> pd.DataFrame:

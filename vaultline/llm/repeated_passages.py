@@ -4,9 +4,10 @@ A byte goes if some string of ``length`` bytes that covers it also starts in a
 document with a smaller id. Suffix arrays don't span a cluster, so the corpus is
 first cut into independent pieces without losing a match: every string of
 ``length`` bytes is filed under the k-byte sequence in it that hashes lowest,
-its anchor, so equal strings have equal anchors. Only anchors that occur
-repeatedly keep their surroundings; equal surroundings are merged, and what
-remains of each anchor is suffix-sorted, which brings equal strings together.
+its anchor, so equal strings have equal anchors. Two equal strings also agree on
+half of their other bytes either before or after the anchor; anchors without
+such a partner are left out. Of the others, equal surroundings are merged, and
+what remains of each anchor is suffix-sorted, which brings equal strings together.
 """
 
 from __future__ import annotations
@@ -25,13 +26,19 @@ from vaultline.llm.texts import documents
 from vaultline.session import new_run_dir
 from vaultline.sources.store import write_table
 
-SIEVE_BITS = 26  # the sieve of repeated anchors takes 2 ** SIEVE_BITS bits at any corpus size
+SIEVE_BITS = 29  # the sieve of repeated anchors takes 2 ** SIEVE_BITS bits at any corpus size
 
+AFTER = np.uint64(0x5555555555555555)  # tells hashes of the two sides apart
 
-def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes in a text."""
+
+def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors of all strings of ``length`` bytes in a text.
+
+    The third array has two rows: hashes of the anchor with half the other bytes
+    before it, and after it; 0 where the text has too few.
+    """
     if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((2, 0), np.uint64)
     hashes = rolling_hashes(np.frombuffer(text, np.uint8), width)
     # The lowest hash, the leftmost of equal ones: the position fills the low bits.
     keys = (hashes & ~np.uint64(2**32 - 1)) | np.arange(len(hashes), dtype=np.uint64)
@@ -43,7 +50,12 @@ def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarra
         covered += step
     at = (lowest & np.uint64(2**32 - 1)).astype(np.int64)
     at = at[np.r_[True, at[1:] != at[:-1]]]
-    return at, hashes[at]
+    half = (length - width + 1) // 2
+    wide = rolling_hashes(np.frombuffer(text, np.uint8), width + half)
+    sides = np.zeros((2, len(at)), np.uint64)
+    sides[0, at >= half] = wide[at[at >= half] - half]
+    sides[1, at < len(wide)] = wide[at[at < len(wide)]] ^ AFTER
+    return at, hashes[at], sides
 
 
 def sieve_slot(hashes: np.ndarray) -> np.ndarray:
@@ -88,10 +100,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     docs = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("raw"),
                        F.xxhash64("text").alias("version"))
 
+    def distinct_sides(raw: bytes) -> np.ndarray:
+        sides = np.unique(anchors(raw, length, width)[2])
+        return sides[sides != 0]
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"fingerprint": np.concatenate([np.zeros(0, np.int64), *(
-                np.unique(anchors(raw, length, width)[1]).view(np.int64) for raw in batch["raw"])])})
+                distinct_sides(raw).view(np.int64) for raw in batch["raw"])])})
 
     named = docs.filter("doc_id IS NOT NULL")
     repeated = repeated_fingerprints(named.select("raw").mapInPandas(find, "fingerprint long"))
@@ -116,23 +132,24 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
         for batch in batches:
             rows = []
             for doc_id, version, raw in zip(batch["doc_id"], batch["version"], batch["raw"]):
-                at, hashes = anchors(raw, length, width)
-                slot = sieve_slot(hashes)
-                hit = (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+                at, hashes, sides = anchors(raw, length, width)
+                slot = sieve_slot(sides)
+                hit = ((bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1).any(0)
                 rows += [(doc_id, version, max(0, a - reach), h, raw[max(0, a - reach):a + length])
                          for a, h in zip(at[hit].tolist(), hashes[hit].view(np.int64).tolist())]
             yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "anchor", "context"])
 
     places = named.mapInPandas(
         surround, "doc_id long, version long, start int, anchor long, context binary")
-    contexts = places.groupBy("anchor", "context").agg(F.min("doc_id").alias("owner"))
+    contexts = places.groupBy("anchor", "context").agg(F.min("doc_id").alias("owner"),
+                                                       F.max("doc_id").alias("last"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Suffix-sort the contexts of whole anchors, some ``sorted_bytes`` at a time."""
         held, size = [], 0
 
         def compared() -> pd.DataFrame:
-            rows = pd.concat(held)
+            rows = pd.concat(held, ignore_index=True)
             several = rows["anchor"].duplicated(keep=False).to_numpy()
             found = pd.Series([[]] * len(rows), dtype=object)
             if several.any():
@@ -140,8 +157,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                 found[several] = pd.Series(earlier_strings(
                     list(picked["context"]), picked["owner"].to_numpy(), length),
                     index=np.flatnonzero(several))
-            return pd.DataFrame({"name": rows["name"], "owner": rows["owner"],
-                                 "earlier": found.to_numpy()})
+            out = pd.DataFrame({"anchor": rows["anchor"], "name": rows["name"],
+                                "owner": rows["owner"], "earlier": found.to_numpy()})
+            return out[((rows["last"] > rows["owner"]) | (out["earlier"].map(len) > 0)).to_numpy()]
 
         for batch in batches:
             ends = np.flatnonzero(np.diff(batch["anchor"].to_numpy())) + 1
@@ -155,13 +173,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
         if held:
             yield compared()
 
-    name = F.sha2("context", 256)
+    name = F.xxhash64("context")  # unique among the contexts of an anchor
     judged = write_table(
         contexts.repartition("anchor").sortWithinPartitions("anchor").withColumn("name", name)
-        .mapInPandas(compare, "name string, owner long, earlier array<int>"), f"{folder}/contexts")
-    spans = (places.select("doc_id", "version", "start", name.alias("name"),
+        .mapInPandas(compare, "anchor long, name long, owner long, earlier array<int>"), f"{folder}/contexts")
+    spans = (places.select("doc_id", "version", "start", "anchor", name.alias("name"),
                            F.octet_length("context").alias("size"))
-             .join(judged, "name").filter((F.col("doc_id") > F.col("owner")) | (F.size("earlier") > 0))
+             .join(judged, ["anchor", "name"])
+             .filter((F.col("doc_id") > F.col("owner")) | (F.size("earlier") > 0))
              .groupBy("doc_id", "version").agg(F.collect_list(F.struct(
                  "start", F.when(F.col("doc_id") > F.col("owner"), F.col("size")).alias("size"),
                  F.when(F.col("doc_id") == F.col("owner"), F.col("earlier")).alias("earlier")))
