@@ -56,7 +56,8 @@ def cut_points(text: str, window: int = 16, mean_chars: int = 512) -> list[int]:
 class ChunkCodec:
     """Encodes texts to ids (little-endian unsigned 32-bit) and decodes them."""
 
-    def __init__(self, vocabulary: bytes, remembered: int = 400_000):
+    def __init__(self, vocabulary: bytes, remembered_pieces: int = 400_000,
+                 remembered_chunks: int = 50_000):
         import tiktoken
         spec = json.loads(vocabulary)
         letters = byte_letters()
@@ -72,7 +73,7 @@ class ChunkCodec:
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.pieces: dict[str, bytes] = {}
         self.chunks: dict[str, tuple[str, bytes, str]] = {}
-        self.remembered = remembered
+        self.remembered = remembered_pieces, remembered_chunks
 
     def learn(self, pieces: list[str]) -> None:
         """Encode new pieces in one call: each begins at a certain break, so the ids can be cut there."""
@@ -114,9 +115,9 @@ class ChunkCodec:
         return self.pieces[text]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.pieces) + len(self.chunks) > self.remembered:
-            self.pieces.clear()
-            self.chunks.clear()
+        for held, most in zip((self.pieces, self.chunks), self.remembered):
+            if len(held) > most:
+                held.clear()
         cut = []
         for text in texts:
             parts = []
