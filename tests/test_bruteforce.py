@@ -45,7 +45,7 @@ def test_ticket_enrichment_consistent(spark):
     assert not joined.redacted_text.dropna().map(lambda t: bool(re.search(pattern, t))).any()
 
 
-def test_semantic_search_matches_bruteforce(spark):
+def test_semantic_scores_match_bruteforce(spark):
     # Made-up chunks and questions for the test.
     chunks = [("a#0", ["R"], "Escalation of suspicious activity must be immediate."),
               ("b#0", ["R"], "Record retention policy: keep records seven years."),
@@ -57,20 +57,20 @@ def test_semantic_search_matches_bruteforce(spark):
     qdf = spark.createDataFrame([("When is suspicious activity escalated?",),
                                  ("retention of records",)], "question string")
     got = {(r.question, r.chunk_id): r.score
-           for r in retrieval.semantic_search(cdf, qdf, "R", 10).collect()}
+           for r in retrieval.semantic_scores(cdf, qdf, "R").collect()}
 
-    def stems(t):
-        return [w[:5] for w in re.split(r"[^\w]+", t.lower()) if w and w != "_"]
+    def words(t):
+        return [w for w in re.split(r"[^\w]+", t.lower()) if w and w != "_"]
     visible = [c for c in chunks if "R" in c[1]]
     df = {}
     for _, _, text in visible:
-        for s in set(stems(text)):
+        for s in set(words(text)):
             df[s] = df.get(s, 0) + 1
     n = len(visible)
 
     def vec(text):
         tf = {}
-        for s in stems(text):
+        for s in words(text):
             if s in df:
                 tf[s] = tf.get(s, 0) + 1
         return {s: c * math.log(n / df[s]) for s, c in tf.items()}

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 
 from vaultline.functions.text import TOKEN_SPLIT
 
-# Hashed feature space per n-gram order. Kept small: the coefficient matrix
-# travels to every task on each optimiser iteration.
-FEATURE_BITS = 12
+# Hashed feature space per n-gram order: 2 ** FEATURE_BITS.
+FEATURE_BITS = 18
 
 
 def classifier_pipeline(text_col: str, label_col: str, reg: float = 0.01,
-                        max_iter: int = 30) -> Pipeline:
+                        max_iter: int = 100) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="skip"),
         RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=TOKEN_SPLIT,

@@ -13,8 +13,6 @@ with the same bounded block cells inside each bucket.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -156,22 +154,14 @@ def simhash_buckets(vecs: DataFrame, tables: int, bits: int, seed: int = 7) -> D
         "vec_id", "vec", "m.table", "m.bucket")
 
 
-def approx_neighbours(vecs: DataFrame, k: int, tables: int = 12, bits: int | None = None,
+def approx_neighbours(vecs: DataFrame, k: int, tables: int = 12, bits: int = 2,
                       block_size: int = 1024, seed: int = 7) -> DataFrame:
     """Top-k among vectors sharing a SimHash bucket in at least one table.
 
-    Each table scores about n^2 / 2^bits pairs. By default ``bits`` grows with
-    the number of vectors so that a bucket holds about one block
-    (log2(n / block_size) + 1, at least 2): block replication, and so the
-    shuffle, then grows linearly with n. On near-isotropic embeddings any
-    setting that reaches high recall scores a few times n^2 pairs.
+    Each table scores about n^2 / 2^bits pairs. ``bits`` decides the recall and
+    does not depend on the number of vectors, so recall holds as they grow. On
+    near-isotropic embeddings any setting that reaches high recall scores a few
+    times n^2 pairs.
     """
-    if bits is None:
-        n = vecs.count()
-        bits = max(2, math.ceil(math.log2(max(n, 1) / block_size)) + 1)
     buckets = simhash_buckets(vecs, tables, bits, seed)
     return rank_neighbours(block_top_k(buckets, k, block_size, ["table", "bucket"]), k)
-
-
-def blocks_for(n: int, block_size: int) -> int:
-    return max(1, math.ceil(n / block_size))

@@ -94,7 +94,7 @@ def chart_checks(p: DataFrame) -> DataFrame:
         F.try_variant_get("b", "$.chart.chart_spec", "variant").alias("spec"))
     spec_text = F.try_variant_get("spec", "$", "string")
     has_spec = F.coalesce(is_json_string(F.col("spec")) & (F.length(spec_text) > 0), F.lit(False))
-    spec = F.when(has_spec & F.ltrim(spec_text).startswith("{"), F.try_parse_json(spec_text))
+    spec = F.when(has_spec, parsed(spec_text))
     mark = F.try_variant_get(spec, "$.mark", "variant")
     return charts.select(
         "reply_id", "block_index", has_spec.alias("has_spec"),
@@ -132,8 +132,7 @@ def role_pages_access(replies: DataFrame, role_pages: DataFrame) -> DataFrame:
         "user_role", F.regexp_replace("user_role", r'^"+|"+$', "").alias("role_name"))
     grid = roles.select("user_role", "role_name",
                         F.explode(F.array(*[F.lit(p) for p in PAGES])).alias("page_key"))
-    # role_pages is a fixed configuration table of a few rows: broadcast.
-    grants = F.broadcast(role_pages.select("role_name", "page_key", "allowed"))
+    grants = role_pages.select("role_name", "page_key", "allowed")
     return (grid.join(grants, ["role_name", "page_key"], "left")
             .select("user_role", "role_name", "page_key",
                     F.coalesce("allowed", F.lit(False)).alias("allowed")))

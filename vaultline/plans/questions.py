@@ -43,9 +43,8 @@ def best_matches(asked: DataFrame, verified: DataFrame, threshold: float = MIN_J
     v = verified.select("vq_id", "metric", "dimension",
                         F.array_distinct(tokens("question")).alias("tv"))
     a_tok = a.select("question", F.size("ta").alias("na"), F.explode("ta").alias("tok"))
-    # verified_queries is a fixed curated list of a few rows: broadcast.
-    v_tok = F.broadcast(v.select("vq_id", "metric", "dimension", F.size("tv").alias("nv"),
-                                 F.explode("tv").alias("tok")))
+    v_tok = v.select("vq_id", "metric", "dimension", F.size("tv").alias("nv"),
+                     F.explode("tv").alias("tok"))
     shared = (a_tok.join(v_tok, "tok")
               .groupBy("question", "vq_id", "metric", "dimension", "na", "nv")
               .agg(F.count(F.lit(1)).alias("common")))

@@ -7,11 +7,12 @@ before scoring, so a chunk a role may not see never influences its results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import tokens
-from vaultline.operators.bm25 import bm25_search, chunk_lengths, postings
+from vaultline.operators.bm25 import bm25_scores, bm25_search, chunk_lengths, postings
+from vaultline.operators.ranking import rank_within
 from vaultline.operators.vectors import approx_neighbours, exact_neighbours, usable_vectors
 from vaultline.plans.documents import chunk, newest_versions, redacted_texts
 from vaultline.session import new_run_dir
@@ -20,8 +21,6 @@ from vaultline.sources.store import write_table
 
 SUPPORT_ROLE = "SUPPORT_AGENT_ROLE"
 INVESTIGATOR_ROLE = "COMPLIANCE_INVESTIGATOR_ROLE"
-RRF_K = 60
-STEM_CHARS = 5
 
 
 def build_chunks(spark: SparkSession, raw_dir: str, run: str) -> DataFrame:
@@ -70,61 +69,54 @@ def hidden_chunks(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
                     "doc_type"))
 
 
-def stem(c):
-    """Word stems: the first five letters of each token."""
-    return F.transform(tokens(c), lambda t: F.substring(t, 1, STEM_CHARS))
+def semantic_scores(chunks: DataFrame, queries: DataFrame, role: str) -> DataFrame:
+    """Cosine of the TF-IDF vectors of questions and the chunks that ``role`` may see.
 
-
-def semantic_search(chunks: DataFrame, queries: DataFrame, role: str, k: int) -> DataFrame:
-    """Cosine of TF-IDF vectors over word stems (first five letters), role-filtered.
-
-    Stems let 'escalated' meet 'escalation'. Scored through a join on the stem,
-    then normalised by each side's vector length.
+    Words that every visible chunk has weigh nothing and are left out before the
+    join, so the most common words never meet.
     """
     visible = chunks.filter(F.array_contains("allowed_roles", role))
-    cs = (visible.select("chunk_id", F.explode(stem("chunk_text")).alias("stem"))
-          .groupBy("chunk_id", "stem").agg(F.count(F.lit(1)).alias("tf")))
+    cs = (visible.select("chunk_id", F.explode(tokens("chunk_text")).alias("word"))
+          .groupBy("chunk_id", "word").agg(F.count(F.lit(1)).alias("tf")))
     n_docs = visible.agg(F.count(F.lit(1))).scalar()
-    df = cs.groupBy("stem").agg(F.count(F.lit(1)).alias("df"))
+    df = cs.groupBy("word").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") < n_docs)
     idf = F.log(n_docs / F.col("df"))
-    cw = cs.join(df, "stem").select("chunk_id", "stem", (F.col("tf") * idf).alias("w"))
+    cw = cs.join(df, "word").select("chunk_id", "word", (F.col("tf") * idf).alias("w"))
     cnorm = cw.groupBy("chunk_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("cn"))
-    qs = (queries.select("question", F.explode(stem("question")).alias("stem"))
-          .groupBy("question", "stem").agg(F.count(F.lit(1)).alias("qtf"))
-          .join(df, "stem").select("question", "stem", (F.col("qtf") * idf).alias("qw")))
+    qs = (queries.select("question", F.explode(tokens("question")).alias("word"))
+          .groupBy("question", "word").agg(F.count(F.lit(1)).alias("qtf"))
+          .join(df, "word").select("question", "word", (F.col("qtf") * idf).alias("qw")))
     qnorm = qs.groupBy("question").agg(F.sqrt(F.sum(F.col("qw") ** 2)).alias("qn"))
-    scored = (qs.join(cw, "stem").groupBy("question", "chunk_id")
-              .agg(F.sum(F.col("qw") * F.col("w")).alias("dot"))
-              .join(cnorm, "chunk_id").join(qnorm, "question")
-              .select("question", "chunk_id",
-                      F.round(F.col("dot") / (F.col("cn") * F.col("qn")), 10).alias("score"))
-              .filter(F.col("score") > 0))
-    w = Window.partitionBy("question").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (qs.join(cw, "word").groupBy("question", "chunk_id")
+            .agg(F.sum(F.col("qw") * F.col("w")).alias("dot"))
+            .join(cnorm, "chunk_id").join(qnorm, "question")
+            .select("question", "chunk_id",
+                    F.round(F.col("dot") / (F.col("cn") * F.col("qn")), 10).alias("score"))
+            .filter(F.col("score") > 0))
 
 
-def hybrid_search(spark: SparkSession, raw_dir: str, role: str = SUPPORT_ROLE, k: int = 10,
-                  depth: int = 50) -> DataFrame:
-    """Keyword (BM25) and semantic (stem TF-IDF cosine) lists fused by reciprocal rank.
+def hybrid_search(spark: SparkSession, raw_dir: str, role: str = SUPPORT_ROLE,
+                  k: int = 10) -> DataFrame:
+    """Top-k chunks per question by the mean of a keyword and a semantic score.
 
-    score = sum over lists of 1 / (60 + rank), each list cut at ``depth``.
+    The keyword score is BM25 over the question's best, the semantic one a
+    TF-IDF cosine; both run from 0 to 1 and cover all matching chunks.
     """
     run = new_run_dir(spark, "hybrid_search")
     chunks = build_chunks(spark, raw_dir, run)
     index, lengths = build_index(chunks, run)
     qs = questions(spark, raw_dir)
-    kw = bm25_search(index, lengths, qs, role, depth).select(
-        "question", "chunk_id", F.col("rank").alias("keyword_rank"))
-    sem = semantic_search(chunks, qs, role, depth).select(
-        "question", "chunk_id", F.col("rank").cast("int").alias("semantic_rank"))
-    fused = kw.join(sem, ["question", "chunk_id"], "full_outer")
-    rrf = (F.coalesce(1.0 / (RRF_K + F.col("keyword_rank")), F.lit(0.0))
-           + F.coalesce(1.0 / (RRF_K + F.col("semantic_rank")), F.lit(0.0)))
-    scored = fused.withColumn("score", F.round(rrf, 12))
-    w = Window.partitionBy("question").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
-    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("question", F.col("rank").cast("int").alias("rank"), "chunk_id", "score",
-                    "keyword_rank", "semantic_rank"))
+    keyword = bm25_scores(index, lengths, qs, role)
+    best = keyword.groupBy("question").agg(F.max("score").alias("best"))
+    keyword = keyword.join(best, "question").select(
+        "question", "chunk_id", (F.col("score") / F.col("best")).alias("keyword_score"))
+    semantic = semantic_scores(chunks, qs, role).withColumnRenamed("score", "semantic_score")
+    scored = keyword.join(semantic, ["question", "chunk_id"], "full_outer").fillna(
+        0.0, ["keyword_score", "semantic_score"]).withColumn(
+        "score", F.round((F.col("keyword_score") + F.col("semantic_score")) / 2, 10))
+    return rank_within(scored, ["question"], [F.col("score").desc(), F.col("chunk_id").asc()],
+                       "rank", k).select("question", "rank", "chunk_id", "score", "keyword_score",
+                                         "semantic_score")
 
 
 def vector_search(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:

@@ -21,9 +21,9 @@ from vaultline.sources.store import write_table
 
 CATEGORIES = ["BILLING", "FRAUD_DISPUTE", "KYC_ACCOUNT", "TECHNICAL_ISSUE", "GENERAL_INQUIRY",
               "COMPLAINT"]
-# Topics listed per customer summary, most frequent first.
-SUMMARY_TOPICS = 10
 SUMMARY_CHARS = 1000
+# Topics read per customer, most frequent first: with separators, no more fit into a summary.
+SUMMARY_TOPICS = SUMMARY_CHARS // 3 + 1
 
 
 def held_out(id_col: str) -> Column:

@@ -131,8 +131,10 @@ def pivot_credits_by_warehouse(spark: SparkSession, raw_dir: str, days: int = 14
                            ("warehouse_name", "usage_date", "credits_used"))
     out = (entries.filter(F.col("warehouse_name").isNotNull())
            .groupBy("usage_date").pivot("warehouse_name").agg(F.sum("credits_used")))
-    value_cols = [c for c in out.columns if c != "usage_date"]
-    return out.na.fill(0.0, value_cols).select("usage_date", *sorted(value_cols))
+    names = sorted(c for c in out.columns if c != "usage_date")
+    quoted = {c: "`" + c.replace("`", "``") + "`" for c in names}
+    return out.select("usage_date", *[F.coalesce(F.col(quoted[c]), F.lit(0.0)).alias(c)
+                                      for c in names])
 
 
 def tier_reached(pct: Column, tiers: list[int]) -> Column:

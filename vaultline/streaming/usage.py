@@ -25,8 +25,6 @@ from vaultline.sources.schemas import RAW_SCHEMAS, schema_of
 from vaultline.streaming.tables import MergeOnReadTable, VersionedTable, file_stream, run_available
 
 ARRIVAL_LAG = "3 hours"
-# Commit id of the pass that runs once the input is exhausted; above any batch id.
-FINAL_PASS = 1 << 40
 WATERMARK_DELAY = "4 hours"
 ROLLUP_SCHEMA = schema_of(
     "usage_date date, warehouse_name string, service_type string, credits double, entries long")
@@ -114,8 +112,8 @@ def spend_alerts(spark: SparkSession, source: str, root: str, monthly_quota: flo
     Each batch's counted rows are appended to a metering log; months the batch
     touches are re-evaluated from the log, and only alerts on dates that can no
     longer change are appended (a date is final once arrivals have passed its
-    end plus the arrival lag). When the input is exhausted every remaining
-    alert is final, so a last pass appends the rest.
+    end plus the arrival lag). Alerts on dates that are still open are worked
+    out when the table is read and never stored, so a later run can go on from here.
     """
     tiers = tiers or QUOTA_TIERS
     # Counted rows keyed by entry: a re-delivered copy never counts twice, and
@@ -125,16 +123,14 @@ def spend_alerts(spark: SparkSession, source: str, root: str, monthly_quota: flo
     alerts = VersionedTable(spark, f"{root}/spend_alerts", ALERT_SCHEMA)
     keys = ["warehouse_name", "month_start", "tier"]
 
-    def evaluate(batch_id: int, final: bool, touched: DataFrame | None = None) -> None:
+    def evaluate(batch_id: int, touched: DataFrame) -> None:
         all_rows = log.current()
-        months = all_rows.withColumn("month_start", F.trunc("usage_date", "month"))
-        if touched is not None:
-            months = months.join(touched, ["warehouse_name", "month_start"], "left_semi")
+        months = all_rows.withColumn("month_start", F.trunc("usage_date", "month")).join(
+            touched, ["warehouse_name", "month_start"], "left_semi")
         new = crossings(months.drop("month_start"), monthly_quota, tiers)
-        if not final:
-            seen_until = all_rows.agg(F.max("arrived_at")).scalar()
-            closed = F.date_sub(F.to_date(seen_until - F.expr(f"INTERVAL {ARRIVAL_LAG}")), 1)
-            new = new.filter(F.col("crossed_on") <= closed)
+        seen_until = all_rows.agg(F.max("arrived_at")).scalar()
+        closed = F.date_sub(F.to_date(seen_until - F.expr(f"INTERVAL {ARRIVAL_LAG}")), 1)
+        new = new.filter(F.col("crossed_on") <= closed)
         have = alerts.current()
         fresh = new.join(have.select(*keys), keys, "left_anti")
         alerts.commit(batch_id, have.unionByName(fresh))
@@ -149,13 +145,14 @@ def spend_alerts(spark: SparkSession, source: str, root: str, monthly_quota: flo
             log.append(batch_id, counted)
         touched = counted.select("warehouse_name",
                                  F.trunc("usage_date", "month").alias("month_start")).distinct()
-        evaluate(batch_id, final=False, touched=touched)
+        evaluate(batch_id, touched)
 
     stream = file_stream(spark, source, RAW_SCHEMAS["metering_intervals"], max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(process), f"{root}/_checkpoints/alerts")
-    if not alerts.committed(FINAL_PASS):
-        evaluate(FINAL_PASS, final=True)
-    return alerts.current()
+    stored = alerts.current()
+    still_open = crossings(log.current(), monthly_quota, tiers).join(
+        stored.select(*keys), keys, "left_anti")
+    return stored.unionByName(still_open)
 
 
 def spend_tier_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
