@@ -38,4 +38,5 @@ def test_hybrid_search_only_visible_chunks(spark):
     assert len(pdf) > 0
     assert pdf.groupby("question")["rank"].apply(lambda r: list(r.sort_values()) ==
                                                  list(range(1, len(r) + 1))).all()
-    assert (pdf.keyword_rank.notna() | pdf.semantic_rank.notna()).all()
+    assert ((pdf.keyword_score > 0) | (pdf.semantic_score > 0)).all()
+    assert pdf.score.between(0, 1).all()
