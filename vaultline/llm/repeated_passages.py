@@ -4,10 +4,11 @@ A byte goes if some string of ``length`` bytes that covers it also starts in a
 document with a smaller id. Suffix arrays don't span a cluster, so the corpus is
 first cut into independent pieces without losing a match: every string of
 ``length`` bytes is filed under the k-byte sequence in it that hashes lowest,
-its anchor, so equal strings have equal anchors. Two equal strings also agree on
-half of their other bytes either before or after the anchor; anchors without
-such a partner are left out. Of the others, equal surroundings are merged, and
-what remains of each anchor is suffix-sorted, which brings equal strings together.
+its anchor, so equal strings have equal anchors. Anchors that no other document
+has are left out. The strings that share one anchor of a text overlap; together
+they are its context. Equal contexts are merged, and where an anchor keeps
+several, these are suffix-sorted, which brings equal strings together. All of
+them hold the anchor, so there it shrinks to a single symbol.
 """
 
 from __future__ import annotations
@@ -28,17 +29,15 @@ from vaultline.sources.store import write_table
 
 SIEVE_BITS = 29  # the sieve of repeated anchors takes 2 ** SIEVE_BITS bits at any corpus size
 
-AFTER = np.uint64(0x5555555555555555)  # tells hashes of the two sides apart
+ANCHOR = b"\xff"  # stands for the anchor in a context; UTF-8 text never holds this byte
 
 
-def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes in a text.
-
-    The third array has two rows: hashes of the anchor with half the other bytes
-    before it, and after it; 0 where the text has too few.
-    """
+def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of all strings of ``length`` bytes in a text: position and hash of
+    each, and the starts of the first and the last string filed under it."""
     if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((2, 0), np.uint64)
+        none = np.zeros(0, np.int64)
+        return none, none.view(np.uint64), none, none
     hashes = rolling_hashes(np.frombuffer(text, np.uint8), width)
     # The lowest hash, the leftmost of equal ones: the position fills the low bits.
     keys = (hashes & ~np.uint64(2**32 - 1)) | np.arange(len(hashes), dtype=np.uint64)
@@ -49,35 +48,29 @@ def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarra
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
     at = (lowest & np.uint64(2**32 - 1)).astype(np.int64)
-    at = at[np.r_[True, at[1:] != at[:-1]]]
-    half = (length - width + 1) // 2
-    wide = rolling_hashes(np.frombuffer(text, np.uint8), width + half)
-    sides = np.zeros((2, len(at)), np.uint64)
-    sides[0, at >= half] = wide[at[at >= half] - half]
-    sides[1, at < len(wide)] = wide[at[at < len(wide)]] ^ AFTER
-    return at, hashes[at], sides
-
+    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    return at[first], hashes[at[first]], first, np.r_[first[1:], len(at)] - 1
 
-def sieve_slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
 
-
-def earlier_strings(contexts: list[bytes], owners: np.ndarray, length: int) -> list[list[int]]:
-    """Per context: the starts of its strings that also lie in a context of a smaller owner."""
+def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarray,
+                    length: int) -> list[list[int]]:
+    """Per context: the starts of its strings of ``length`` symbols that also lie in
+    a context of the same anchor (numbered from 0) with a smaller owner."""
     sizes = np.array([len(c) for c in contexts])
     joined = np.frombuffer(b"\0".join(contexts) + bytes(length), np.uint8)
     first = np.cumsum(sizes + 1) - sizes - 1
-    symbols = np.frombuffer(b"\0".join(contexts), np.uint8).astype(np.int64) + 1
+    symbols = joined[:-length].astype(np.int64) + 1
     symbols[first[1:] - 1] = 0
+    symbols[symbols == ANCHOR[0] + 1] += anchor
     order = np.array(sort_suffixes(symbols.tolist()))
     context = np.searchsorted(first, order, "right") - 1
     inside = order - first[context] + length <= sizes[context]
     order, context = order[inside], context[inside]
     strings = np.lib.stride_tricks.sliding_window_view(joined, length)
-    same = np.zeros(len(order), bool)
+    same = np.r_[False, anchor[context[1:]] == anchor[context[:-1]]]
     for i in range(1, len(order), 100_000):
         part = slice(i, min(i + 100_000, len(order)))
-        same[part] = (strings[order[part]] == strings[order[part.start - 1:part.stop - 1]]).all(1)
+        same[part] &= (strings[order[part]] == strings[order[part.start - 1:part.stop - 1]]).all(1)
     run = np.flatnonzero(~same)
     least = np.repeat(np.minimum.reduceat(owners[context], run), np.diff(np.r_[run, len(order)]))
     out: list[list[int]] = [[] for _ in contexts]
@@ -100,43 +93,34 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     docs = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("raw"),
                        F.xxhash64("text").alias("version"))
 
-    def distinct_sides(raw: bytes) -> np.ndarray:
-        sides = np.unique(anchors(raw, length, width)[2])
-        return sides[sides != 0]
-
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"fingerprint": np.concatenate([np.zeros(0, np.int64), *(
-                distinct_sides(raw).view(np.int64) for raw in batch["raw"])])})
+                np.unique(anchors(raw, length, width)[1]).view(np.int64) for raw in batch["raw"])])})
 
     named = docs.filter("doc_id IS NOT NULL")
     repeated = repeated_fingerprints(named.select("raw").mapInPandas(find, "fingerprint long"))
-    slots = F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS)
-    # Of fixed size: one bit per slot, packed by 2**16 slots.
-    sieve = np.zeros((2**(SIEVE_BITS - 16), 2**13), np.uint8)
-
-    def pack(block: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(2**16, bool)
-        bits[block["slot"].to_numpy() % 2**16] = True
-        return pd.DataFrame({"block": [int(block["slot"].iloc[0]) >> 16],
-                             "bits": [np.packbits(bits).tobytes()]})
-
-    for row in (repeated.select(slots.alias("slot")).distinct()
-                .groupBy(F.shiftright("slot", 16)).applyInPandas(pack, "block int, bits binary")
-                .toLocalIterator()):
-        sieve[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    # Spark's bitmap functions count from 1 and fill 2**15 bits a bucket.
+    slot = F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS) + 1
+    buckets = (repeated.select(F.bitmap_bucket_number(slot).alias("bucket"),
+                               F.bitmap_bit_position(slot).alias("bit"))
+               .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    sieve = np.zeros((2**(SIEVE_BITS - 15), 2**12), np.uint8)  # of fixed size
+    for row in buckets.toLocalIterator():
+        sieve[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(sieve.ravel())
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, reach = shared.value, length - width
+        bits = shared.value
         for batch in batches:
             rows = []
             for doc_id, version, raw in zip(batch["doc_id"], batch["version"], batch["raw"]):
-                at, hashes, sides = anchors(raw, length, width)
-                slot = sieve_slot(sides)
-                hit = ((bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1).any(0)
-                rows += [(doc_id, version, max(0, a - reach), h, raw[max(0, a - reach):a + length])
-                         for a, h in zip(at[hit].tolist(), hashes[hit].view(np.int64).tolist())]
+                at, hashes, first, last = anchors(raw, length, width)
+                slot = (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+                hit = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                rows += [(doc_id, version, a, h, raw[a:k] + ANCHOR + raw[k + width:b + length])
+                         for k, h, a, b in zip(at[hit].tolist(), hashes[hit].view(np.int64).tolist(),
+                                               first[hit].tolist(), last[hit].tolist())]
             yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "anchor", "context"])
 
     places = named.mapInPandas(
@@ -150,12 +134,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
 
         def compared() -> pd.DataFrame:
             rows = pd.concat(held, ignore_index=True)
-            several = rows["anchor"].duplicated(keep=False).to_numpy()
+            owners = rows.groupby("anchor")["owner"]
+            several = (owners.transform("min") < owners.transform("max")).to_numpy()
             found = pd.Series([[]] * len(rows), dtype=object)
             if several.any():
                 picked = rows[several]
                 found[several] = pd.Series(earlier_strings(
-                    list(picked["context"]), picked["owner"].to_numpy(), length),
+                    list(picked["context"]), pd.factorize(picked["anchor"])[0],
+                    picked["owner"].to_numpy(), length - width + 1),
                     index=np.flatnonzero(several))
             out = pd.DataFrame({"anchor": rows["anchor"], "name": rows["name"],
                                 "owner": rows["owner"], "earlier": found.to_numpy()})
@@ -178,7 +164,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
         contexts.repartition("anchor").sortWithinPartitions("anchor").withColumn("name", name)
         .mapInPandas(compare, "anchor long, name long, owner long, earlier array<int>"), f"{folder}/contexts")
     spans = (places.select("doc_id", "version", "start", "anchor", name.alias("name"),
-                           F.octet_length("context").alias("size"))
+                           (F.octet_length("context") + (width - 1)).alias("size"))
              .join(judged, ["anchor", "name"])
              .filter((F.col("doc_id") > F.col("owner")) | (F.size("earlier") > 0))
              .groupBy("doc_id", "version").agg(F.collect_list(F.struct(
