@@ -52,25 +52,49 @@ def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarra
     return at[first], hashes[at[first]], first, np.r_[first[1:], len(at)] - 1
 
 
-def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarray,
-                    length: int) -> list[list[int]]:
-    """Per context: the starts of its strings of ``length`` symbols that also lie in
-    a context of the same anchor (numbered from 0) with a smaller owner."""
+def as_symbols(contexts: list[bytes], anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts as one array of numbers with 0 between them, and where each begins.
+
+    Anchors, numbered from 0, become symbols of their own.
+    """
     sizes = np.array([len(c) for c in contexts])
-    joined = np.frombuffer(b"\0".join(contexts) + bytes(length), np.uint8)
     first = np.cumsum(sizes + 1) - sizes - 1
-    symbols = joined[:-length].astype(np.int64) + 1
+    symbols = np.frombuffer(b"\0".join(contexts), np.uint8).astype(np.int64) + 1
     symbols[first[1:] - 1] = 0
     symbols[symbols == ANCHOR[0] + 1] += anchor
+    return symbols, first
+
+
+def shared_parts(contexts: list[bytes], anchor: np.ndarray, length: int) -> np.ndarray:
+    """Per context: from where to where it has strings whose hash occurs in another one."""
+    symbols, first = as_symbols(contexts, anchor)
+    hashes = rolling_hashes(symbols, length)
+    context = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(symbols) + 1]))[:len(hashes)]
+    at = np.flatnonzero(np.arange(len(hashes)) + length < np.r_[first[1:], len(symbols) + 1][context])
+    _, kind, times = np.unique(hashes[at], return_inverse=True, return_counts=True)
+    at = at[times[kind] > 1]
+    context = context[at]
+    edge = np.flatnonzero(np.r_[True, context[1:] != context[:-1]]) if len(at) else at
+    parts = np.zeros((len(contexts), 2), np.int64)
+    parts[context[edge], 0] = at[edge] - first[context[edge]]
+    parts[context[edge], 1] = at[np.r_[edge[1:], len(at)] - 1] - first[context[edge]] + length
+    return parts
+
+
+def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarray,
+                    length: int) -> list[list[int]]:
+    """Per context: the starts of its strings of ``length`` symbols that also lie in
+    a context of a smaller owner."""
+    symbols, first = as_symbols(contexts, anchor)
     order = np.array(sort_suffixes(symbols.tolist()))
     context = np.searchsorted(first, order, "right") - 1
-    inside = order - first[context] + length <= sizes[context]
+    inside = order + length < np.r_[first[1:], len(symbols) + 1][context]
     order, context = order[inside], context[inside]
-    strings = np.lib.stride_tricks.sliding_window_view(joined, length)
-    same = np.r_[False, anchor[context[1:]] == anchor[context[:-1]]]
+    strings = np.lib.stride_tricks.sliding_window_view(symbols, length)
+    same = np.zeros(len(order), bool)
     for i in range(1, len(order), 100_000):
         part = slice(i, min(i + 100_000, len(order)))
-        same[part] &= (strings[order[part]] == strings[order[part.start - 1:part.stop - 1]]).all(1)
+        same[part] = (strings[order[part]] == strings[order[part.start - 1:part.stop - 1]]).all(1)
     run = np.flatnonzero(~same)
     least = np.repeat(np.minimum.reduceat(owners[context], run), np.diff(np.r_[run, len(order)]))
     out: list[list[int]] = [[] for _ in contexts]
@@ -80,7 +104,7 @@ def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarra
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
-                   sorted_bytes: int = 500_000) -> DataFrame:
+                   sorted_bytes: int = 10_000) -> DataFrame:
     """Cut every text down to what no document with a smaller id already has.
 
     Takes (doc_id, text), ignoring other columns, and returns one row per input
@@ -128,36 +152,40 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     contexts = places.groupBy("anchor", "context").agg(F.min("doc_id").alias("owner"),
                                                        F.max("doc_id").alias("last"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
         """Suffix-sort the contexts of whole anchors, some ``sorted_bytes`` at a time."""
-        held, size = [], 0
-
-        def compared() -> pd.DataFrame:
-            rows = pd.concat(held, ignore_index=True)
-            owners = rows.groupby("anchor")["owner"]
-            several = (owners.transform("min") < owners.transform("max")).to_numpy()
-            found = pd.Series([[]] * len(rows), dtype=object)
-            if several.any():
-                picked = rows[several]
-                found[several] = pd.Series(earlier_strings(
-                    list(picked["context"]), pd.factorize(picked["anchor"])[0],
-                    picked["owner"].to_numpy(), length - width + 1),
-                    index=np.flatnonzero(several))
-            out = pd.DataFrame({"anchor": rows["anchor"], "name": rows["name"],
-                                "owner": rows["owner"], "earlier": found.to_numpy()})
-            return out[((rows["last"] > rows["owner"]) | (out["earlier"].map(len) > 0)).to_numpy()]
+        owners = rows.groupby("anchor")["owner"]
+        earlier = pd.Series([[]] * len(rows), dtype=object)
+        at = np.flatnonzero(owners.transform("min") < owners.transform("max"))
+        if len(at):
+            anchor, owner = pd.factorize(rows["anchor"])[0], rows["owner"].to_numpy()
+            contexts, size = rows["context"].to_numpy(), length - width + 1
+            parts = shared_parts(list(contexts[at]), anchor[at], size)
+            at, parts = at[parts[:, 1] > 0], parts[parts[:, 1] > 0]
+            step = np.cumsum(parts[:, 1] - parts[:, 0]) // sorted_bytes
+            # An anchor goes with its first context, so none is torn apart.
+            _, begin, of = np.unique(anchor[at], return_index=True, return_inverse=True)
+            for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(step[begin[of]])) + 1):
+                found = earlier_strings([contexts[at[i]][slice(*parts[i])] for i in some],
+                                        anchor[at[some]], owner[at[some]], size) if len(some) else []
+                for i, starts in zip(some, found):
+                    earlier[at[i]] = [parts[i, 0] + s for s in starts]
+        out = rows[["anchor", "name", "owner"]].assign(earlier=earlier)
+        return out[((rows["last"] > rows["owner"]) | (earlier.map(len) > 0)).to_numpy()]
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []  # ends with the anchor that the next batch may continue
         for batch in batches:
-            ends = np.flatnonzero(np.diff(batch["anchor"].to_numpy())) + 1
-            for a, b in zip([0, *ends], [*ends, len(batch)]):
-                part = batch.iloc[a:b]
-                if size > sorted_bytes and part["anchor"].iloc[0] != held[-1]["anchor"].iloc[0]:
-                    yield compared()
-                    held, size = [], 0
-                held.append(part)
-                size += part["context"].map(len).sum() if len(part) > 1 else 0
+            keys = batch["anchor"].to_numpy()
+            if not len(keys):
+                continue
+            if held and keys[-1] != held[-1]["anchor"].iloc[-1]:
+                cut = np.searchsorted(keys, keys[-1])
+                yield judge(pd.concat([*held, batch[:cut]], ignore_index=True))
+                held, batch = [], batch[cut:]
+            held.append(batch)
         if held:
-            yield compared()
+            yield judge(pd.concat(held, ignore_index=True))
 
     name = F.xxhash64("context")  # unique among the contexts of an anchor
     judged = write_table(

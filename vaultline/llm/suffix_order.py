@@ -9,14 +9,14 @@ follows from the order of the suffixes that come right after its prefixes.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 
 def sort_suffixes(text: list[int]) -> list[int]:
     """Start positions of all suffixes of ``text`` in ascending order."""
     size = len(text)
     before = [-1] * size  # previous smaller suffix
-    members: dict[int, list[int] | set[int]] = defaultdict(set)
+    members: dict[int, set[int]] = defaultdict(set)
     for i, symbol in enumerate(text):
         members[symbol].add(i)
     # Groups form a linked list from high to low.
@@ -25,27 +25,29 @@ def sort_suffixes(text: list[int]) -> list[int]:
     groups = [members[symbol] for symbol in order]
     group_of = [names[symbol] for symbol in text]
     lower, higher = [*range(1, len(groups)), -1], list(range(-1, len(groups) - 1))
-    done = [False] * len(groups)
+    done = [False] * size  # suffixes of the groups processed so far
     current = 0 if groups else -1
     while current >= 0:
-        done[current] = True
-        follows: Counter[int] = Counter()
+        follows: dict[int, int] = {}
+        for i in groups[current]:
+            done[i] = True
         for i in sorted(groups[current]):
             p = i - 1
-            while p >= 0 and done[group_of[p]]:
+            while p >= 0 and done[p]:
                 p = before[p]
             before[i] = p
             if p >= 0:
-                follows[p] += 1
+                follows[p] = follows.get(p, 0) + 1
         # Those followed by the prefix more often are greater, so they move first.
-        moves: dict[tuple[int, int], list[int]] = defaultdict(list)
+        moves: dict[tuple[int, int], list[int]] = {}
         for p, times in follows.items():
-            moves[-times, group_of[p]].append(p)
+            moves.setdefault((-times, group_of[p]), []).append(p)
         for (_, old), moved in sorted(moves.items()):
+            if len(moved) == len(groups[old]):
+                continue  # the whole group moves, so its place in the list stays
             groups[old].difference_update(moved)
             new, up = len(groups), higher[old]
             groups.append(set(moved))
-            done.append(False)
             lower.append(old)
             higher.append(up)
             lower[up], higher[old] = new, new
