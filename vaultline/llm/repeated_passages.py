@@ -29,6 +29,7 @@ from vaultline.sources.store import write_table
 
 SIEVE_BITS = 29  # the sieve of repeated anchors takes 2 ** SIEVE_BITS bits at any corpus size
 
+RUN = 2**16  # a run of bytes is one number, start * RUN + size; contexts are shorter than this
 ANCHOR = b"\xff"  # stands for the anchor in a context; UTF-8 text never holds this byte
 
 
@@ -83,8 +84,8 @@ def shared_parts(contexts: list[bytes], anchor: np.ndarray, length: int) -> np.n
 
 def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarray,
                     length: int) -> list[list[int]]:
-    """Per context: the starts of its strings of ``length`` symbols that also lie in
-    a context of a smaller owner."""
+    """Per context, in order: the starts of its strings of ``length`` symbols that
+    also lie in a context of a smaller owner."""
     symbols, first = as_symbols(contexts, anchor)
     order = np.array(sort_suffixes(symbols.tolist()))
     context = np.searchsorted(first, order, "right") - 1
@@ -98,11 +99,23 @@ def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarra
     run = np.flatnonzero(~same)
     least = np.repeat(np.minimum.reduceat(owners[context], run), np.diff(np.r_[run, len(order)]))
     out: list[list[int]] = [[] for _ in contexts]
-    for c, start in zip(context[least < owners[context]], order[least < owners[context]]):
-        out[c].append(int(start - first[c]))
+    for start in np.sort(order[least < owners[context]]).tolist():
+        c = int(np.searchsorted(first, start, "right")) - 1
+        out[c].append(start - int(first[c]))
     return out
 
 
+def joined_runs(starts: list[int], offset: int, length: int) -> list[int]:
+    """Runs of bytes that strings of ``length`` bytes cover, each as start * RUN + size."""
+    runs: list[list[int]] = []
+    for start in starts:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = start + length
+        else:
+            runs.append([start, start + length])
+    return [(offset + a) * RUN + b - a for a, b in runs]
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                    sorted_bytes: int = 10_000) -> DataFrame:
     """Cut every text down to what no document with a smaller id already has.
@@ -169,7 +182,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                 found = earlier_strings([contexts[at[i]][slice(*parts[i])] for i in some],
                                         anchor[at[some]], owner[at[some]], size) if len(some) else []
                 for i, starts in zip(some, found):
-                    earlier[at[i]] = [parts[i, 0] + s for s in starts]
+                    earlier[at[i]] = joined_runs(starts, int(parts[i, 0]), length)
         out = rows[["anchor", "name", "owner"]].assign(earlier=earlier)
         return out[((rows["last"] > rows["owner"]) | (earlier.map(len) > 0)).to_numpy()]
 
@@ -194,25 +207,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     spans = (places.select("doc_id", "version", "start", "anchor", name.alias("name"),
                            (F.octet_length("context") + (width - 1)).alias("size"))
              .join(judged, ["anchor", "name"])
-             .filter((F.col("doc_id") > F.col("owner")) | (F.size("earlier") > 0))
-             .groupBy("doc_id", "version").agg(F.collect_list(F.struct(
-                 "start", F.when(F.col("doc_id") > F.col("owner"), F.col("size")).alias("size"),
-                 F.when(F.col("doc_id") == F.col("owner"), F.col("earlier")).alias("earlier")))
-                 .alias("spans")))
+             .select("doc_id", "version", F.explode(
+                 F.when(F.col("doc_id") > F.col("owner"),
+                        F.array(F.col("start").cast("long") * RUN + F.col("size")))
+                 .otherwise(F.transform("earlier", lambda run: F.col("start").cast("long") * RUN + run)))
+                     .alias("run"))
+             .groupBy("doc_id", "version").agg(F.collect_list("run").alias("runs")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, raw, found in zip(batch["doc_id"], batch["raw"], batch["spans"]):
-                edges = np.zeros(len(raw) + 1, np.int64)
-                for s in found if found is not None else ():
-                    if s["size"] is not None and s["size"] == s["size"]:
-                        edges[s["start"]] += 1
-                        edges[s["start"] + int(s["size"])] -= 1
-                    else:
-                        at = s["start"] + np.asarray(s["earlier"], np.int64)
-                        np.add.at(edges, at, 1)
-                        np.add.at(edges, at + length, -1)
+            for doc_id, raw, runs in zip(batch["doc_id"], batch["raw"], batch["runs"]):
+                runs = np.asarray(() if runs is None else runs, np.int64)
+                edges = (np.bincount(runs // RUN, minlength=len(raw) + 1)
+                         - np.bincount(runs // RUN + runs % RUN, minlength=len(raw) + 1))
                 gone = np.cumsum(edges[:-1]) > 0
                 rows.append((doc_id, len(raw), int(gone.sum()),
                              int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(raw) else 0,
@@ -220,7 +228,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
                                ).astype({"doc_id": "Int64"})
 
-    return docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "raw", "spans").mapInPandas(
+    return docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "raw", "runs").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
