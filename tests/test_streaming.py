@@ -74,12 +74,19 @@ def test_spend_alerts_in_arrival_order(spark, tmp_path):
 
 def test_thread_state_out_of_order(spark, tmp_path):
     src = split_table("agent_replies", str(tmp_path / "arrivals"), 4)
-    out = threads.thread_states(spark, src, str(tmp_path / "out"),
-                                idle_timeout_ms=3650 * 24 * 3600 * 1000, max_files_per_trigger=1,
+    out = threads.thread_states(spark, src, str(tmp_path / "out"), max_files_per_trigger=1,
                                 compact_every=2)
     assert_frames_equal(out.toPandas(), oracle("thread_state_stream"))
 
 
+def test_thread_returns_after_its_state_expired(spark, tmp_path):
+    src, root = str(tmp_path / "arrivals"), str(tmp_path / "out")
+    for files in ([0, 1], [2, 3]):
+        split_table("agent_replies", src, 4, only=files)
+        out = threads.thread_states(spark, src, root, idle_timeout_ms=1, max_files_per_trigger=1)
+    assert_frames_equal(out.toPandas(), oracle("thread_state_stream"))
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_document_ingest_and_index_refresh(spark, tmp_path, parts):
     src = split_table("doc_uploads", str(tmp_path / "arrivals"), parts, order="last_modified")
