@@ -59,12 +59,21 @@ def test_transactions_any_split_restart_and_replay(spark, tmp_path):
 def test_usage_rollup_in_arrival_order(spark, tmp_path):
     src = split_table("metering_intervals", str(tmp_path / "arrivals"), 5, order="arrived_at")
     out = usage.usage_rollup(spark, src, str(tmp_path / "out"), max_files_per_trigger=1,
-                             compact_every=2)
+                             compact_every=2, end_of_input=True)
     assert_frames_equal(out.toPandas(), oracle("usage_rollup_stream"))
     late = spark.read.parquet(str(tmp_path / "out" / "late_metering"))
     assert late.count() > 0
 
 
+def test_usage_rollup_publishes_closed_days_only(spark, tmp_path):
+    src = split_table("metering_intervals", str(tmp_path / "arrivals"), 4, order="arrived_at",
+                      only=[0, 1])
+    out = usage.usage_rollup(spark, src, str(tmp_path / "out")).toPandas()
+    want = oracle("usage_rollup_stream")
+    last = out["usage_date"].max()
+    assert_frames_equal(out, want[want["usage_date"].astype(str) <= str(last)])
+
+
 def test_spend_alerts_in_arrival_order(spark, tmp_path):
     src = split_table("metering_intervals", str(tmp_path / "arrivals"), 5, order="arrived_at")
     out = usage.spend_alerts(spark, src, str(tmp_path / "out"), max_files_per_trigger=1,

@@ -27,7 +27,8 @@ from vaultline.streaming.tables import MergeOnReadTable, VersionedTable, file_st
 ARRIVAL_LAG = "3 hours"
 WATERMARK_DELAY = "4 hours"
 ROLLUP_SCHEMA = schema_of(
-    "usage_date date, warehouse_name string, service_type string, credits double, entries long")
+    "usage_date date, warehouse_name string, service_type string, credits double, entries long, "
+    "newest_start timestamp_ntz")
 ALERT_SCHEMA = schema_of(
     "warehouse_name string, month_start date, tier int, crossed_on date, month_to_date double")
 LOG_SCHEMA = schema_of(
@@ -55,12 +56,17 @@ def on_time_rollup(stream: DataFrame) -> DataFrame:
     return (rows.groupBy(F.window("_event_time", "1 day").alias("_w"), "usage_date",
                          "warehouse_name", "service_type")
             .agg(F.sum("credits_used").alias("credits"),
-                 F.count(F.lit(1)).alias("entries")))
+                 F.count(F.lit(1)).alias("entries"), F.max("start_time").alias("newest_start")))
 
 
 def usage_rollup(spark: SparkSession, source: str, root: str,
-                 max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
-    """Run both streams over the available arrivals; return the rollup table."""
+                 max_files_per_trigger: int | None = None, compact_every: int = 50,
+                 end_of_input: bool = False) -> DataFrame:
+    """Run both streams over the available arrivals; return the rollup of closed days.
+
+    A day is closed once no on-time row can still arrive for it. ``end_of_input``
+    says that nothing more will arrive, which closes all days.
+    """
     schema = RAW_SCHEMAS["metering_intervals"]
     late = normalised(file_stream(spark, source, schema, max_files_per_trigger)).filter(is_late())
     run_available(late.drop("_event_time").writeStream.format("parquet")
@@ -80,12 +86,16 @@ def usage_rollup(spark: SparkSession, source: str, root: str,
     rollup = on_time_rollup(file_stream(spark, source, schema, max_files_per_trigger))
     run_available(rollup.writeStream.outputMode("update").foreachBatch(upsert),
                   f"{root}/_checkpoints/rollup")
-    return table.current()
+    groups = table.current()
+    if not end_of_input:
+        passed = groups.agg(F.max("newest_start") - F.expr(f"INTERVAL {WATERMARK_DELAY}")).scalar()
+        groups = groups.filter(F.date_add("usage_date", 1).cast("timestamp_ntz") <= passed)
+    return groups.drop("newest_start")
 
 
 def usage_rollup_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = new_run_dir(spark, "usage_rollup_stream")
-    return usage_rollup(spark, table_path(raw_dir, "metering_intervals"), root)
+    return usage_rollup(spark, table_path(raw_dir, "metering_intervals"), root, end_of_input=True)
 
 
 def crossings(log: DataFrame, monthly_quota: float, tiers: list[int]) -> DataFrame:
