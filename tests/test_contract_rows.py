@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.replies import parsed
 from vaultline.plans.customers import search_customers
-from vaultline.plans.evaluation import deltas
+from vaultline.plans.evaluation import deltas, routing_errors
 from vaultline.plans.retrieval import semantic_scores
 from vaultline.plans.usage import pivot_credits_by_warehouse
 from vaultline.session import new_run_dir
@@ -75,3 +75,18 @@ def test_alerts_do_not_depend_on_how_runs_cut_the_arrivals(spark):
 
     at_once = alerts([rows])
     assert at_once and alerts([rows.filter(early), rows.filter(~early)]) == at_once
+
+
+def test_routing_errors_look_at_the_newest_versions(spark):
+    right, wrong = "DOC_SEARCH", "DATA_ANALYST"
+    rows = [(1, "v2", wrong, 1.0), (1, "v10", right, 1.0), (2, "v2", right, 1.0), (2, "v10", wrong, 0.0),
+            (3, "v2", None, 0.0), (3, "v10", wrong, 1.0), (4, "v2", right, 1.0), (5, "v10", None, 1.0),
+            (6, "draft", wrong, 1.0)]
+    results = spark.createDataFrame(
+        [(q, f"question {q}", v, right, s, c) for q, v, s, c in rows],
+        "question_id long, question string, run_version string, expected_tool string, "
+        "selected_tool string, answer_correctness double")
+    got = {r["question_id"]: (r["wrong_versions"], r["lucky_results"], r["status"])
+           for r in routing_errors(results).collect()}
+    assert got == {1: (["v2"], 1, "FIXED"), 2: (["v10"], 0, "REGRESSED"),
+                   3: (["v2", "v10"], 1, "OPEN"), 5: (["v10"], 1, "OPEN")}
