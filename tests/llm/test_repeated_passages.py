@@ -31,8 +31,8 @@ def brute_force(rows, length):
     return out
 
 
-@pytest.mark.parametrize("sorted_bytes", [2000, 500_000])
-def test_removal_equals_brute_force(spark, sorted_bytes):
+@pytest.mark.parametrize("sorted_bytes, common", [(2000, 10_000), (500_000, 10_000), (2000, 1), (2000, 10)])
+def test_removal_equals_brute_force(spark, sorted_bytes, common):
     rng = random.Random(8)
     words = ["the", "of", "élan", "aaaa", "naïve", "x", "\x00", "question", "\n"]
     passages = [" ".join(rng.choices(words, k=rng.randint(8, 30))) for _ in range(12)]
@@ -45,12 +45,25 @@ def test_removal_equals_brute_force(spark, sorted_bytes):
     rows += [(901, rows[0][1]), (902, rows[0][1]), (903, None), (904, ""), (None, rows[1][1]),
              (905, "long " * 20_000), (906, "long " * 30_000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, kept int")
-    got = remove_repeats(docs.repartition(5), sorted_bytes=sorted_bytes).collect()
+    got = remove_repeats(docs.repartition(5), sorted_bytes=sorted_bytes, common=common).collect()
     key = lambda r: (r[0] is None, r[0] or 0)
     want = sorted(brute_force(rows, 50), key=key)
     for g, w in zip(sorted((tuple(r) for r in got), key=key), want, strict=True):
         assert (*g[:4], bytes(g[4])) == w
 
 
+def test_widespread_passage_in_different_surroundings(spark):
+    """Its edges give one anchor as many contexts as there are documents."""
+    rng = random.Random(9)
+    passage = "a notice that every third page of the archive repeats word for word, without any change"
+    rows = [(i, f"{rng.random()} {passage} {rng.random()}" if i % 3 else str(rng.random()) * 5)
+            for i in range(3000)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5),
+                         common=1000).collect()
+    want = brute_force(rows, 50)
+    for g, w in zip(sorted(tuple(r) for r in got), want, strict=True):
+        assert (*g[:4], bytes(g[4])) == w
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

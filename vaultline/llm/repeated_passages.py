@@ -9,6 +9,10 @@ has are left out. The strings that share one anchor of a text overlap; together
 they are its context. Equal contexts are merged, and where an anchor keeps
 several, these are suffix-sorted, which brings equal strings together. All of
 them hold the anchor, so there it shrinks to a single symbol.
+
+An anchor at the edge of a widespread passage has other surroundings in every
+document. The contexts of such common anchors are never gathered: their strings
+are grouped one by one, so that equal ones meet wherever they are dealt.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from vaultline.session import new_run_dir
 from vaultline.sources.store import write_table
 
 SIEVE_BITS = 29  # the sieve of repeated anchors takes 2 ** SIEVE_BITS bits at any corpus size
+COMMON_BITS = 26  # and the one of common anchors, which follows it, 2 ** COMMON_BITS
+OFTEN = 64  # an anchor that one text has more often counts with every occurrence
 
 RUN = 2**16  # a run of bytes is one number, start * RUN + size; contexts are shorter than this
 ANCHOR = b"\xff"  # stands for the anchor in a context; UTF-8 text never holds this byte
@@ -117,14 +123,15 @@ def joined_runs(starts: list[int], offset: int, length: int) -> list[int]:
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
-                   sorted_bytes: int = 10_000) -> DataFrame:
+                   sorted_bytes: int = 10_000, common: int = 10_000) -> DataFrame:
     """Cut every text down to what no document with a smaller id already has.
 
     Takes (doc_id, text), ignoring other columns, and returns one row per input
     row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the
     remaining bytes). Null texts count as empty. Rows that repeat an id never
     lose text to each other; a row without an id is returned whole and takes
-    nothing from others.
+    nothing from others. Anchors of more than ``common`` documents are compared
+    string by string across tasks, the others each within one task.
     """
     folder = new_run_dir(docs.sparkSession, "repeated_passages")
     docs = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("raw"),
@@ -132,38 +139,49 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"fingerprint": np.concatenate([np.zeros(0, np.int64), *(
-                np.unique(anchors(raw, length, width)[1]).view(np.int64) for raw in batch["raw"])])})
+            found = [np.zeros(0, np.int64)]
+            for raw in batch["raw"]:
+                hashes, times = np.unique(anchors(raw, length, width)[1], return_counts=True)
+                found.append(np.repeat(hashes, np.where(times > OFTEN, times, 1)).view(np.int64))
+            yield pd.DataFrame({"fingerprint": np.concatenate(found)})
 
     named = docs.filter("doc_id IS NOT NULL")
     repeated = repeated_fingerprints(named.select("raw").mapInPandas(find, "fingerprint long"))
     # Spark's bitmap functions count from 1 and fill 2**15 bits a bucket.
-    slot = F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS) + 1
-    buckets = (repeated.select(F.bitmap_bucket_number(slot).alias("bucket"),
-                               F.bitmap_bit_position(slot).alias("bit"))
+    slot = F.explode(F.array_compact(F.array(
+        F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS) + 1,
+        F.when(F.col("n") > common,
+               F.shiftrightunsigned("fingerprint", 64 - COMMON_BITS) + (2**SIEVE_BITS + 1)))))
+    buckets = (repeated.select(slot.alias("slot")).select(F.bitmap_bucket_number("slot").alias("bucket"),
+                               F.bitmap_bit_position("slot").alias("bit"))
                .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    sieve = np.zeros((2**(SIEVE_BITS - 15), 2**12), np.uint8)  # of fixed size
+    sieve = np.zeros((2**(SIEVE_BITS - 15) + 2**(COMMON_BITS - 15), 2**12), np.uint8)  # of fixed size
     for row in buckets.toLocalIterator():
         sieve[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(sieve.ravel())
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = shared.value
+
+        def holds(slot: np.ndarray) -> np.ndarray:
+            return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
         for batch in batches:
             rows = []
             for doc_id, version, raw in zip(batch["doc_id"], batch["version"], batch["raw"]):
                 at, hashes, first, last = anchors(raw, length, width)
-                slot = (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
-                hit = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-                rows += [(doc_id, version, a, h, raw[a:k] + ANCHOR + raw[k + width:b + length])
-                         for k, h, a, b in zip(at[hit].tolist(), hashes[hit].view(np.int64).tolist(),
-                                               first[hit].tolist(), last[hit].tolist())]
-            yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "anchor", "context"])
+                hit = holds((hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64))
+                at, hashes, first, last = at[hit], hashes[hit], first[hit], last[hit]
+                spread = holds((hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64) + 2**SIEVE_BITS)
+                rows += [(doc_id, version, a, h, s, raw[a:k] + ANCHOR + raw[k + width:b + length])
+                         for k, h, s, a, b in zip(at.tolist(), hashes.view(np.int64).tolist(),
+                                                  spread.tolist(), first.tolist(), last.tolist())]
+            yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "anchor", "spread", "context"])
 
     places = named.mapInPandas(
-        surround, "doc_id long, version long, start int, anchor long, context binary")
-    contexts = places.groupBy("anchor", "context").agg(F.min("doc_id").alias("owner"),
-                                                       F.max("doc_id").alias("last"))
+        surround, "doc_id long, version long, start int, anchor long, spread boolean, context binary")
+    contexts = places.groupBy("anchor", "spread", "context").agg(F.min("doc_id").alias("owner"),
+                                                                 F.max("doc_id").alias("last"))
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         """Suffix-sort the contexts of whole anchors, some ``sorted_bytes`` at a time."""
@@ -183,12 +201,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                                         anchor[at[some]], owner[at[some]], size) if len(some) else []
                 for i, starts in zip(some, found):
                     earlier[at[i]] = joined_runs(starts, int(parts[i, 0]), length)
-        out = rows[["anchor", "name", "owner"]].assign(earlier=earlier)
+        out = rows[["anchor", "name", "owner", "last"]].assign(earlier=earlier, context=None)
         return out[((rows["last"] > rows["owner"]) | (earlier.map(len) > 0)).to_numpy()]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []  # ends with the anchor that the next batch may continue
         for batch in batches:
+            spread = batch["spread"].to_numpy(bool)
+            if spread.any():
+                yield batch.loc[spread, ["anchor", "name", "owner", "last", "context"]].assign(earlier=None)
+                batch = batch[~spread]
             keys = batch["anchor"].to_numpy()
             if not len(keys):
                 continue
@@ -201,9 +223,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
             yield judge(pd.concat(held, ignore_index=True))
 
     name = F.xxhash64("context")  # unique among the contexts of an anchor
-    judged = write_table(
-        contexts.repartition("anchor").sortWithinPartitions("anchor").withColumn("name", name)
-        .mapInPandas(compare, "anchor long, name long, owner long, earlier array<int>"), f"{folder}/contexts")
+    compared = write_table(
+        contexts.repartition("anchor", F.when(F.col("spread"), name))
+        .sortWithinPartitions("anchor").withColumn("name", name).mapInPandas(
+            compare, "anchor long, name long, owner long, last long, earlier array<int>, context binary"),
+        f"{folder}/contexts")
+    whole = compared.filter("context IS NOT NULL")
+    size = length - width + 1
+    strings = whole.select("anchor", "name", "owner", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.octet_length("context") - (size - 1)),
+        lambda i: F.substring("context", i, size))).alias("at", "string"))
+    least = (strings.groupBy("anchor", "string").agg(F.min("owner").alias("least"), F.max("owner").alias("most"))
+             .filter("least < most"))
+    # The strings of a context overlap, so what they cover is one run.
+    later = (strings.join(least, ["anchor", "string"]).filter("owner > least")
+             .groupBy("anchor", "name", "owner").agg(F.array(
+                 F.min("at") * RUN + F.max("at") - F.min("at") + length).alias("earlier")))
+    judged = (compared.filter("context IS NULL").select("anchor", "name", "owner", "earlier")
+              .union(whole.filter("last > owner").select("anchor", "name", "owner",
+                                                         F.array().cast("array<int>")))
+              .union(later))
     spans = (places.select("doc_id", "version", "start", "anchor", name.alias("name"),
                            (F.octet_length("context") + (width - 1)).alias("size"))
              .join(judged, ["anchor", "name"])
