@@ -49,6 +49,20 @@ def test_leaks_with_exchanged_values(spark):
     assert find_leaks(empty, empty.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def leaked_ids(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(10, QUESTION)], "item_id long, text string")
+    return {(r["doc_id"], r["exact"]) for r in find_leaks(docs, items).collect()}
+
+
+def test_leaks_with_words_added_or_left_out(spark):
+    added = QUESTION.replace("walks the same", "walks back the same")
+    swapped = added.replace("12", "7").replace("Tom", "Ann")
+    mixed = added.replace("12", "7", 1)
+    assert leaked_ids(spark, [added, swapped, mixed, QUESTION.replace("so how", "how")]) == {
+        (0, True), (1, False), (3, True)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_every_verbatim_leak_is_found(spark, scale):
     raw = os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units give way to typed placeholders.
 Windows of template words are joined by hash with those of the benchmark. A
-document that holds enough of an item's windows is then checked slot by slot:
+document that holds enough of an item's windows is then checked slot by slot,
+each found through the windows around it:
 where the question was only re-parameterised, each value of the item maps to one
 value in the document throughout.
 """
@@ -83,16 +84,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5,
              .filter(F.col("found") >= share * F.col("n"))
              .select("doc_id", "item_id", (F.col("found") / F.col("n")).alias("share")))
     pairs = write_table(pairs, f"{folder}/pairs")
-    # Where the item lies in the document: the offset that most of its windows agree on.
-    placed = (hits.join(items, "window").join(pairs, ["doc_id", "item_id"], "left_semi")
-              .groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("offset"))
-              .agg(F.countDistinct("item_position").alias("agree"))
+    # Where the item lies in the document: the offset that most of its windows agree on. Words
+    # added or left out shift the rest, so every window keeps its own offset, the nearest to that.
+    matched = write_table(
+        hits.join(items, "window").join(pairs, ["doc_id", "item_id"], "left_semi").select(
+            "doc_id", "item_id", "item_position",
+            (F.col("position") - F.col("item_position")).alias("offset")).distinct(), f"{folder}/matched")
+    placed = (matched.groupBy("doc_id", "item_id", "offset").agg(F.count(F.lit(1)).alias("agree"))
               .groupBy("doc_id", "item_id").agg(F.max_by("offset", F.struct("agree", "offset"))
-                                                .alias("offset")))
-    held = slots(docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
+                                                .alias("main")))
+    aligned = (matched.join(placed, ["doc_id", "item_id"])
+               .groupBy("doc_id", "item_id", "item_position")
+               .agg(F.min_by("offset", F.struct(F.abs(F.col("offset") - F.col("main")), "offset"))
+                    .alias("offset"))
+               .select("doc_id", "item_id", "offset", F.explode(F.sequence(
+                   "item_position", F.col("item_position") + (window - 1))).alias("item_position"))
+               .distinct())
+    held = (docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+            .select("doc_id", F.posexplode(words_of(text_or_empty())).alias("position", "value")))
     asked = slots(benchmark, "item_id").select("item_id", F.col("position").alias("item_position"),
                                                F.col("value").alias("asked"))
-    filled = (placed.join(asked, "item_id")
+    filled = (aligned.join(asked, ["item_id", "item_position"])
               .withColumn("position", F.col("item_position") + F.col("offset"))
               .join(held, ["doc_id", "position"])
               .groupBy("doc_id", "item_id").agg(
