@@ -63,6 +63,13 @@ def test_leaks_with_words_added_or_left_out(spark):
         (0, True), (1, False), (3, True)}
 
 
+def test_leaks_in_other_case_and_spacing(spark):
+    wrapped = QUESTION.replace(" Tom", "\nTom")
+    assert leaked_ids(spark, [QUESTION.lower(), wrapped, QUESTION.replace(" ", "  "), QUESTION.upper(),
+                              QUESTION.lower().replace("12", "7")]) == {
+        (0, True), (1, True), (2, True), (3, True), (4, False)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_every_verbatim_leak_is_found(spark, scale):
     raw = os.path.join(os.environ["TEST_DATA_DIR"], scale)

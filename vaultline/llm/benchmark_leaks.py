@@ -1,7 +1,8 @@
 """Benchmark questions that leaked into documents, also with numbers or names exchanged.
 
 Texts become templates: numbers, names and units give way to typed placeholders.
-Windows of template words are joined by hash with those of the benchmark. A
+Windows of template words are joined by hash with those of the benchmark; a
+second form leaves names as lower-case words, for copies in other letter case. A
 document that holds enough of an item's windows is then checked slot by slot,
 each found through the windows around it:
 where the question was only re-parameterised, each value of the item maps to one
@@ -26,27 +27,40 @@ NAMES = r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{Ll}+"
 EDGE_MARKS = r"(?<!\S)[^\p{L}\p{N}\s]+|[^\p{L}\p{N}\s]+(?!\S)"
 
 
+def spaced(text: Column) -> Column:
+    """Text with one plain space wherever it has white space of any kind."""
+    return F.regexp_replace(text, r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]", " ")
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words without marks at their edges."""
-    return F.filter(F.split(F.lower(F.regexp_replace(text, EDGE_MARKS, "")), r"\s+"),
+    return F.filter(F.split(F.lower(F.regexp_replace(spaced(text), EDGE_MARKS, "")), r"\s+"),
                     lambda w: w != "")
 
 
-def template_of(text: Column) -> Column:
-    """``words_of`` with placeholders, one for one."""
-    plain = F.lower(F.regexp_replace(F.regexp_replace(text, NAMES, NAME), EDGE_MARKS, ""))
+def template_of(text: Column, names: bool = True) -> Column:
+    """``words_of`` with placeholders, one for one; without ``names``, letter case has no effect."""
+    text = F.regexp_replace(spaced(text), NAMES, NAME) if names else spaced(text)
+    plain = F.lower(F.regexp_replace(text, EDGE_MARKS, ""))
     plain = F.regexp_replace(plain, r"(?<!\S)\d\S*", NUMBER)
     plain = F.regexp_replace(plain, rf"(?<!\S)({UNITS.replace(' ', '|')})(?!\S)", UNIT)
     return F.filter(F.split(plain, r"\s+"), lambda w: w != "")
 
 
 def windows(texts: DataFrame, key: str, size: int) -> DataFrame:
-    """(key, position, window): the hash of every run of ``size`` template words."""
-    words = texts.select(key, template_of(text_or_empty()).alias("words"))
+    """(key, position, id, window): the hashes of every run of ``size`` template words.
+
+    ``id`` is the hash with names as placeholders. ``window`` is that and, in a
+    second row where it differs, the hash with names as lower-case words.
+    """
+    words = texts.select(key, template_of(text_or_empty()).alias("words"),
+                         template_of(text_or_empty(), names=False).alias("named"))
     # No filter on the word count: pushed below, it would build every template twice.
     starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - (size - 1)))
-    return words.select(key, F.posexplode(F.transform(
-        starts, lambda i: F.xxhash64(F.slice("words", i, size)))).alias("position", "window"))
+    return (words.select(key, F.posexplode(F.transform(starts, lambda i: F.array_distinct(F.array(
+        F.xxhash64(F.slice("words", i, size)), F.xxhash64(F.slice("named", i, size))))))
+                         .alias("position", "forms"))
+            .select(key, "position", F.col("forms")[0].alias("id"), F.explode("forms").alias("window")))
 
 
 def slots(texts: DataFrame, key: str) -> DataFrame:
@@ -64,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5,
 
     Takes (doc_id, text) and (item_id, text), ignoring other columns. A pair is
     returned when at least ``share`` of the item's distinct template windows
-    occur in the document and its slots are consistent: doc_id, item_id,
+    occur in the document, in either form, and its slots are consistent: doc_id, item_id,
     share, and exact (no slot value was exchanged). Null texts count as empty;
     items of fewer than ``window`` words have no window and are never found.
     Rows that repeat an id count as one text; rows without an id are left out.
@@ -75,12 +89,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     items = write_table(windows(benchmark, "item_id", window)
                         .withColumnRenamed("position", "item_position"), f"{folder}/items")
     known = items.select("window").distinct()
-    hits = write_table(windows(docs, "doc_id", window).join(known, "window", "left_semi"),
+    hits = write_table(windows(docs, "doc_id", window).drop("id").join(known, "window", "left_semi"),
                        f"{folder}/hits")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("id").alias("n"))
     pairs = (hits.select("doc_id", "window").distinct()
-             .join(items.select("item_id", "window").distinct(), "window")
-             .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("found")).join(sizes, "item_id")
+             .join(items.select("item_id", "id", "window").distinct(), "window")
+             .groupBy("doc_id", "item_id").agg(F.countDistinct("id").alias("found")).join(sizes, "item_id")
              .filter(F.col("found") >= share * F.col("n"))
              .select("doc_id", "item_id", (F.col("found") / F.col("n")).alias("share")))
     pairs = write_table(pairs, f"{folder}/pairs")
