@@ -19,6 +19,7 @@ from vaultline.operators.versions import newest_per_key
 from vaultline.session import new_run_dir
 from vaultline.sources.raw import read_table
 from vaultline.sources.store import write_table
+from vaultline.streaming.published import PublishedTables
 
 CHUNK_SIZE = 1000
 CHUNK_OVERLAP = 200
@@ -216,10 +217,23 @@ def html_to_text(spark: SparkSession, raw_dir: str) -> DataFrame:
                         visible_text("html").alias("text"))
 
 
-def ledger_compact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the compacted processing ledger: one row per file path, newest entry."""
-    ledger = ledger_entries(read_table(spark, raw_dir, "doc_ledger"))
-    return write_table(ledger, f"{new_run_dir(spark, 'ledger_compact')}/processed_docs")
+def ledger_compact(spark: SparkSession, raw_dir: str, root: str | None = None,
+                   load: int = 0) -> DataFrame:
+    """Merge log rows into the processing ledger: one row per file path, newest entry.
+
+    ``root`` holds the existing ledger, by default a new one. The distinct log
+    rows are kept beside it, so rows that are delivered again count once. The
+    new ledger replaces the old one in a single step.
+    """
+    store = PublishedTables(spark, root or new_run_dir(spark, "ledger_compact"))
+    if not store.published(load):
+        folder, rows = store.new_folder(load), read_table(spark, raw_dir, "doc_ledger")
+        seen = store.table("ledger_log")
+        log = write_table((rows if seen is None else rows.unionByName(seen)).distinct(),
+                          f"{folder}/ledger_log")
+        store.publish(load, [("ledger_log", f"{folder}/ledger_log", 0, 0, 0, 0), store.write(
+            folder, "processed_docs", ledger_entries(log), "file_path")])
+    return store.table("processed_docs")
 
 
 def document_status(spark: SparkSession, raw_dir: str, limit: int = 25) -> DataFrame:

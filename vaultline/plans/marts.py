@@ -7,7 +7,7 @@ Each takes the raw DataFrame and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import accepted_or_null, clean, clean_upper
@@ -53,22 +53,45 @@ def current_transactions(card_transactions: DataFrame) -> DataFrame:
                       "txn_timestamp", "is_flagged", "ingested_at")
 
 
-def current_disputes(txn_disputes: DataFrame) -> DataFrame:
-    """Newest status row per dispute_id, with days open up to the table's own as-of.
-
-    as-of is the greatest status change in the whole table, a scalar subquery,
-    never today's date.
-    """
-    as_of = txn_disputes.agg(F.max("status_changed_at")).scalar()
+def newest_disputes(txn_disputes: DataFrame) -> DataFrame:
+    """Newest status row per dispute_id; reason and status normalised."""
     cur = newest_per_key(txn_disputes, ["dispute_id"], [F.col("status_changed_at").desc()])
-    end_date = F.coalesce(F.to_date("dispute_closed_at"), F.to_date(as_of))
     return cur.select(
         "dispute_id", "txn_id", "customer_id",
         clean_upper("reason_code").alias("reason_code"),
         clean_upper("dispute_status").alias("dispute_status"),
-        "dispute_opened_at", "dispute_closed_at",
-        F.datediff(end_date, F.to_date("dispute_opened_at")).cast("bigint")
-         .alias("dispute_days_open"))
+        "dispute_opened_at", "dispute_closed_at", "status_changed_at")
+
+
+def disputes_as_of(newest: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Add the days that each dispute was or has been open.
+
+    Open disputes count up to ``as_of``, by default the latest status change of
+    any dispute, never today's date.
+    """
+    if as_of is None:
+        as_of = newest.agg(F.max("status_changed_at")).scalar()
+    end_date = F.coalesce(F.to_date("dispute_closed_at"), F.to_date(as_of))
+    return newest.withColumn("dispute_days_open", F.datediff(
+        end_date, F.to_date("dispute_opened_at")).cast("bigint")).drop("status_changed_at")
+
+
+def current_disputes(txn_disputes: DataFrame) -> DataFrame:
+    """Newest status per dispute, with days open up to the table's latest status change."""
+    as_of = txn_disputes.agg(F.max("status_changed_at")).scalar()
+    return disputes_as_of(newest_disputes(txn_disputes), as_of)
+
+
+def dispute_fact(disputes: DataFrame, txns: DataFrame) -> DataFrame:
+    """Disputes with the amount of their current transaction, and its customer where theirs is missing."""
+    found = txns.select("txn_id", F.col("customer_id").alias("txn_customer_id"), "amount",
+                        F.lit(True).alias("_txn_found"))
+    return (disputes.join(found, "txn_id", "left")
+            .select("dispute_id", "txn_id",
+                    F.coalesce("customer_id", "txn_customer_id").alias("customer_id"),
+                    "reason_code", "dispute_status", "dispute_opened_at", "dispute_closed_at",
+                    "dispute_days_open", "amount",
+                    F.coalesce("_txn_found", F.lit(False)).alias("has_txn")))
 
 
 def distinct_alerts(fraud_alerts: DataFrame) -> DataFrame:
@@ -81,8 +104,3 @@ def distinct_alerts(fraud_alerts: DataFrame) -> DataFrame:
         (F.col("model_score").isNull() | in_range).alias("score_valid"),
         F.col("model_score").alias("raw_model_score"),
         "created_at", "is_reviewed")
-
-
-def distinct_tickets(support_tickets: DataFrame) -> DataFrame:
-    return distinct_by_key(support_tickets, ["ticket_id"])
-

@@ -7,6 +7,7 @@ id is not a multiple of five; the rest stay held out for measuring quality.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +43,46 @@ def redacted_tickets(tickets: DataFrame) -> DataFrame:
                     "csat_score", redact_message("message_text").alias("redacted_text"))
 
 
-def classify(redacted: DataFrame, label: Column, out_col: str, model_root: str | None,
-             model_name: str) -> DataFrame:
-    """Train on labelled, not-held-out tickets; label every ticket with non-blank text."""
-    texts = redacted.filter(~is_blank("redacted_text"))
-    training = texts.withColumn("_y", label).filter(
-        F.col("_y").isNotNull() & ~held_out("ticket_id"))
-    model = train(training.select("redacted_text", "_y"), "redacted_text", "_y")
-    if model_root:
-        save_model(model, model_root, model_name)
-    return predict(model, texts, out_col)
+def labels() -> dict[str, Column]:
+    """The learned columns and what their labels are read from."""
+    return {"ticket_category": F.col("agent_category"),
+            "sentiment": sentiment_label(F.col("csat_score"))}
+
+
+def learn(redacted: DataFrame, name: str) -> PipelineModel | None:
+    """Train on labelled tickets with text that are not held out; None where there are none."""
+    training = redacted.filter(~is_blank("redacted_text") & ~held_out("ticket_id")).select(
+        "redacted_text", labels()[name].alias("_y")).filter("_y IS NOT NULL")
+    return None if training.isEmpty() else train(training, "redacted_text", "_y")
+
+
+def classify(redacted: DataFrame, name: str, model: PipelineModel | None) -> DataFrame:
+    """(ticket_id, label) of every ticket with non-blank text; null labels without a model."""
+    texts = redacted.filter(~is_blank("redacted_text")).select("ticket_id", "redacted_text")
+    labelled = (predict(model, texts, name) if model
+                else texts.withColumn(name, F.lit(None).cast("string")))
+    return labelled.select("ticket_id", name)
+
+
+def label_tickets(redacted: DataFrame, stored: str | None,
+                  folder: str) -> tuple[DataFrame, str | None]:
+    """The ticket fact, labelled by the models under ``stored``, else by new ones saved in ``folder``.
+
+    Also returns where the models lie; None if some label was missing, so that
+    the next tickets are learned from instead.
+    """
+    fact, complete = redacted, True
+    for name in labels():
+        if stored:
+            model = PipelineModel.load(f"{stored}/{name}")
+        else:
+            model = learn(redacted, name)
+            if model:
+                model.save(f"{folder}/{name}")
+            complete = complete and model is not None
+        fact = fact.join(classify(redacted, name, model), "ticket_id", "left")
+    fact = fact.select("ticket_id", "customer_id", "created_at", "channel", "redacted_text", *labels())
+    return fact, (stored or folder) if complete else None
 
 
 def _write_redacted(spark, raw_dir, run) -> DataFrame:
@@ -65,33 +96,28 @@ def redact_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
                                                        "redacted_text")
 
 
-def ticket_category_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "ticket_category_model")
+def _learned_column(spark: SparkSession, raw_dir: str, job: str, name: str) -> DataFrame:
+    """Learn one label, save its model and write the label of every ticket with text."""
+    run = new_run_dir(spark, job)
     red = _write_redacted(spark, raw_dir, run)
-    out = classify(red, F.col("agent_category"), "ticket_category", f"{run}/models",
-                   "ticket_category")
-    return write_table(out.select("ticket_id", "ticket_category"), f"{run}/ticket_category")
+    model = learn(red, name)
+    if model:
+        save_model(model, f"{run}/models", name)
+    return write_table(classify(red, name, model), f"{run}/{name}")
+
+
+def ticket_category_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _learned_column(spark, raw_dir, "ticket_category_model", "ticket_category")
 
 
 def ticket_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "ticket_sentiment_model")
-    red = _write_redacted(spark, raw_dir, run)
-    out = classify(red, sentiment_label(F.col("csat_score")), "sentiment", f"{run}/models",
-                   "ticket_sentiment")
-    return write_table(out.select("ticket_id", "sentiment"), f"{run}/ticket_sentiment")
+    return _learned_column(spark, raw_dir, "ticket_sentiment_model", "sentiment")
 
 
 def ticket_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ticket fact: redacted text, learned category and sentiment per ticket."""
     run = new_run_dir(spark, "ticket_enrichment")
-    red = _write_redacted(spark, raw_dir, run)
-    cat = classify(red, F.col("agent_category"), "ticket_category", f"{run}/models",
-                   "ticket_category").select("ticket_id", "ticket_category")
-    sent = classify(red, sentiment_label(F.col("csat_score")), "sentiment", f"{run}/models",
-                    "ticket_sentiment").select("ticket_id", "sentiment")
-    fact = (red.join(cat, "ticket_id", "left").join(sent, "ticket_id", "left")
-            .select("ticket_id", "customer_id", "created_at", "channel", "redacted_text",
-                    "ticket_category", "sentiment"))
+    fact, _ = label_tickets(_write_redacted(spark, raw_dir, run), None, f"{run}/models")
     return write_table(fact, f"{run}/fct_support_tickets")
 
 

@@ -1,5 +1 @@
-"""Structured Streaming forms of the incremental jobs."""
-
-from vaultline.streaming import documents, threads, transactions, usage
-
-__all__ = ["documents", "threads", "transactions", "usage"]
+"""Structured Streaming forms of the incremental jobs, and the tables that they and the marts use."""
