@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import tokens
-from vaultline.operators.bm25 import bm25_scores, bm25_search, chunk_lengths, postings
+from vaultline.operators.bm25 import bm25_scores, chunk_lengths, postings
 from vaultline.operators.ranking import rank_within
+from vaultline.operators.stored_index import search, store_index
 from vaultline.operators.vectors import approx_neighbours, exact_neighbours, usable_vectors
 from vaultline.plans.documents import chunk, newest_versions, redacted_texts
 from vaultline.session import new_run_dir
@@ -47,21 +48,35 @@ def search_index_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     return index
 
 
-def _search(spark, raw_dir, role, k, job):
-    run = new_run_dir(spark, job)
+def stored_index(spark: SparkSession, raw_dir: str, run: str) -> tuple[str, DataFrame]:
+    """Build the index of all documents and store it for searching; also returns the chunks."""
     chunks = build_chunks(spark, raw_dir, run)
-    index, lengths = build_index(chunks, run)
-    return bm25_search(index, lengths, questions(spark, raw_dir), role, k), chunks
+    store_index(*build_index(chunks, run), f"{run}/stored_index")
+    return f"{run}/stored_index", chunks
 
 
 def search_chunks(spark: SparkSession, raw_dir: str, role: str = SUPPORT_ROLE,
                   k: int = 10) -> DataFrame:
-    return _search(spark, raw_dir, role, k, "search_chunks")[0]
+    path, _ = stored_index(spark, raw_dir, new_run_dir(spark, "search_chunks"))
+    return search(spark, path, questions(spark, raw_dir), role, k).drop("relative_path")
+
+
+def search_stored_index(spark: SparkSession, raw_dir: str, index: str | None = None,
+                        role: str = INVESTIGATOR_ROLE, k: int = 10, doc_type: str | None = "KYC_FORM",
+                        relative_path: str | None = None) -> DataFrame:
+    """Search an index that an earlier run stored, filtered by role, document type and path.
+
+    ``index`` is its folder. Without one, the documents are indexed first.
+    """
+    if index is None:
+        index, _ = stored_index(spark, raw_dir, new_run_dir(spark, "search_stored_index"))
+    return search(spark, index, questions(spark, raw_dir), role, k, doc_type, relative_path, decimals=9)
 
 
 def hidden_chunks(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     """Chunks the investigator retrieves that the support role may not see."""
-    hits, chunks = _search(spark, raw_dir, INVESTIGATOR_ROLE, k, "hidden_chunks")
+    path, chunks = stored_index(spark, raw_dir, new_run_dir(spark, "hidden_chunks"))
+    hits = search(spark, path, questions(spark, raw_dir), INVESTIGATOR_ROLE, k)
     restricted = chunks.filter(~F.array_contains("allowed_roles", SUPPORT_ROLE)).select(
         "chunk_id", "doc_type")
     return (hits.join(restricted, "chunk_id")
