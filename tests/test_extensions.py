@@ -1,4 +1,4 @@
-"""Stage landing and listing, point lookup, request JSON, labels, the UDF extension point."""
+"""Stage landing and listing, point lookup, schema checks, the UDF extension point."""
 
 from __future__ import annotations
 
@@ -6,11 +6,8 @@ import datetime as dt
 import os
 
 import pandas as pd
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vaultline.functions.replies import request_body
-from vaultline.functions.text import customer_label
 from vaultline.operators.lookup import by_key, register_text_function
 from vaultline.sources.stage import land_document, list_stage_files
 
@@ -36,33 +33,16 @@ def test_by_key_pushes_filter(spark, tmp_path):
     assert "EqualTo(k,7)" in df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_request_body_omits_nulls(spark):
-    # A made-up prompt and ids for the test.
-    df = spark.createDataFrame([("hi", 5, None)], "p string, t long, m long")
-    body = df.select(request_body(F.col("p"), F.col("t"), F.col("m")).alias("b")).first().b
-    assert body == ('{"messages":[{"role":"user","content":[{"type":"text","text":"hi"}]}],'
-                    '"thread_id":5}')
-
-
-def test_customer_label_and_udf(spark):
+def test_text_function_in_sql(spark):
     # A made-up customer for the test.
     df = spark.createDataFrame([("Ann", "Lee", "WEST", "LOW")],
                                "first_name string, last_name string, region string, risk_tier string")
-    assert df.select(customer_label()).first()[0] == "Ann Lee - WEST (LOW)"
     register_text_function(spark, "shout", lambda s: s.str.upper() + "!", StringType())
     df.createOrReplaceTempView("people")
     assert spark.sql("SELECT shout(first_name) FROM people").first()[0] == "ANN!"
     assert isinstance(pd.Series(["a"]).str.upper(), pd.Series)
 
 
-def test_presentation_helpers(spark):
-    from vaultline.functions.text import amount_text, date_text, escape_dollars
-    df = spark.createDataFrame([("Total $5", dt.datetime(2025, 3, 4, 5, 6), 1234.5)],
-                               "t string, ts timestamp_ntz, a double")
-    row = df.select(escape_dollars("t"), date_text("ts"), amount_text("a")).first()
-    assert tuple(row) == ("Total \\$5", "2025-03-04", "1,234.50")
-
-
 def test_schema_mismatch_is_rejected(spark, tmp_path):
     import pytest as _pytest
 

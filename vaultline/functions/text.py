@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Leading or trailing white space (space, tab, line breaks, form feed).
@@ -45,23 +45,20 @@ def accepted_or_null(c: Column, values: list[str]) -> Column:
     return F.when(c.isin(values), c)
 
 
-def customer_label(first=None, last=None, region=None, risk=None) -> Column:
-    """'First Last - Region (RISK)', the display label of a customer (not a key)."""
-    return F.format_string("%s %s - %s (%s)", _col(first or "first_name"),
-                           _col(last or "last_name"), _col(region or "region"),
-                           _col(risk or "risk_tier"))
+# A sentence ends after '.', '!' or '?' before white space, and at every line break.
+SENTENCE_BREAK = r"(?<=[.!?])(?=\s)|\r?\n|\r"
 
 
-def escape_dollars(c) -> Column:
-    """'$' as '\\$' for text shown through a Markdown renderer (stored text keeps '$')."""
-    return F.replace(_col(c), F.lit("$"), F.lit("\\$"))
+def register_text_sentences(spark: SparkSession) -> None:
+    """Offer ``text_sentences(text)`` to SQL: a table of (position, sentence), cut as above.
 
-
-def date_text(c) -> Column:
-    """A timestamp shown as its calendar date, 'yyyy-MM-dd'."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
-
-
-def amount_text(c) -> Column:
-    """An amount shown with thousands separators and two decimals, e.g. '1,234.50'."""
-    return F.format_number(_col(c), 2)
+    White space inside a sentence becomes single blanks; empty sentences are left
+    out. Use it per row: ``SELECT id, s.* FROM t, LATERAL text_sentences(t.body) s``.
+    """
+    pieces = f"split(text, r'{SENTENCE_BREAK}')"
+    spark.sql(rf"""
+        CREATE OR REPLACE TEMPORARY FUNCTION text_sentences(text STRING)
+        RETURNS TABLE (position INT, sentence STRING)
+        RETURN SELECT pos, col FROM (SELECT posexplode(filter(
+            transform({pieces}, piece -> trim(regexp_replace(piece, r'\s+', ' '))), piece -> piece <> '')))
+    """)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.functions.replies import (block_type, carried, get_long, is_json_string,
+from vaultline.functions.replies import (accept_repeated_keys, block_type, carried, get_long, is_json_string,
                                          kept_blocks, parsed)
 from vaultline.operators.ranking import rank_within_spread
 from vaultline.operators.versions import distinct_by_key
@@ -141,6 +141,7 @@ def role_pages_access(replies: DataFrame, role_pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries (spark, raw_dir)
 
 def _parsed(spark, raw_dir):
+    accept_repeated_keys(spark)
     return parse_replies(read_table(spark, raw_dir, "agent_replies"))
 
 

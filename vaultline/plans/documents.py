@@ -8,13 +8,13 @@ is written before anything reads it for chunking or search.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.extraction import IDENTITY_FIELDS, any_field, extract_fields
 from vaultline.functions.html import page_title, visible_text
 from vaultline.functions.redaction import pattern_matches, redact_document
-from vaultline.functions.text import clean_upper, is_blank
+from vaultline.functions.text import clean_upper, is_blank, register_text_sentences
 from vaultline.operators.versions import newest_per_key
 from vaultline.session import new_run_dir
 from vaultline.sources.raw import read_table
@@ -125,6 +125,32 @@ def status_report(newest: DataFrame, ledger: DataFrame, limit: int = 25) -> Data
                     F.col("entries").isNotNull().alias("in_ledger"), "processed_at"))
 
 
+def sentence_history(uploads: DataFrame) -> DataFrame:
+    """For every sentence of a policy, each unbroken run of versions that contain it.
+
+    A run starts with the version that brought the sentence and ends where the
+    next version lacks it; the newest version has no end.
+    """
+    spark = uploads.sparkSession
+    register_text_sentences(spark)
+    # Of versions with the same time, the latest upload counts.
+    versions = newest_per_key(uploads.filter(F.col("relative_path").startswith("policy/")),
+                              ["relative_path", "last_modified"], [F.col("upload_id").desc()])
+    in_order = Window.partitionBy("relative_path").orderBy("last_modified")
+    versions = versions.select("relative_path", "last_modified", "content_text",
+                               F.row_number().over(in_order).alias("version"),
+                               F.lead("last_modified").over(in_order).alias("replaced_at"))
+    texts = versions.withColumn("redacted_text", redact_document("content_text"))
+    held = spark.sql("""SELECT DISTINCT relative_path, sentence, version, last_modified, replaced_at
+                        FROM {texts}, LATERAL text_sentences(redacted_text)""", texts=texts)
+    # Consecutive versions keep the same distance to the sentence's own count.
+    own = Window.partitionBy("relative_path", "sentence").orderBy("version")
+    runs = held.withColumn("run", F.col("version") - F.row_number().over(own))
+    return runs.groupBy("relative_path", "sentence", "run").agg(
+        F.min("last_modified").alias("valid_from"),
+        F.max_by("replaced_at", "version").alias("valid_to")).drop("run")
+
+
 def pii_report(redacted: DataFrame, chunks: DataFrame) -> DataFrame:
     """Remaining pattern matches per table and category; a correct build has none."""
     def part(df, table, col, categories):
@@ -211,6 +237,12 @@ def fields_missing(spark: SparkSession, raw_dir: str) -> DataFrame:
                      .alias("reason")))
 
 
+def policy_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the history table: which sentences each policy contained at any date."""
+    history = sentence_history(read_table(spark, raw_dir, "doc_uploads"))
+    return write_table(history, f"{new_run_dir(spark, 'policy_history')}/policy_history")
+
+
 def html_to_text(spark: SparkSession, raw_dir: str) -> DataFrame:
     pages = read_table(spark, raw_dir, "pages")
     return pages.select("page_id", "url", page_title("html").alias("title"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,11 +29,17 @@ def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.schema(declared_schema(name)).parquet(table_path(raw_dir, name))
 
 
-def verify_schema(spark: SparkSession, raw_dir: str, name: str) -> None:
-    """Compare the file's own schema (Parquet footers only) with the declared one."""
-    found = spark.read.parquet(table_path(raw_dir, name)).schema
-    want = declared_schema(name)
-    found_cols = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    want_cols = [(f.name, f.dataType.simpleString()) for f in want.fields]
-    if found_cols != want_cols:
-        raise SchemaMismatch(f"{name}: file has {found_cols}, declared {want_cols}")
+def verify_schema(spark: SparkSession, raw_dir: str, name: str, threads: int = 16) -> None:
+    """Compare every file's own schema with the declared one; only footers are read.
+
+    Each file counts: with a declared schema, a column that one file lacks would
+    silently read as null.
+    """
+    def columns(schema: StructType) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    want, files = columns(declared_schema(name)), spark.read.parquet(table_path(raw_dir, name)).inputFiles()
+    with ThreadPoolExecutor(threads) as pool:
+        for file, found in zip(files, pool.map(lambda f: columns(spark.read.parquet(f).schema), files)):
+            if found != want:
+                raise SchemaMismatch(f"{name}: {file} has {found}, declared {want}")
