@@ -56,6 +56,23 @@ def test_schema_mismatch_is_rejected(spark, tmp_path):
         .write.parquet(str(bad / "role_pages.parquet"))
     with _pytest.raises(SchemaMismatch):
         verify_schema(spark, str(bad), "role_pages")
+    # One more file, without its last column, in a table of good files.
+    spark.createDataFrame([("R", "chat")], "role_name string, page_key string").write.mode(
+        "append").parquet(str(tmp_path / "role_pages.parquet"))
+    with _pytest.raises(SchemaMismatch):
+        verify_schema(spark, str(tmp_path), "role_pages")
+
+
+def test_only_whole_json_objects_count(spark):
+    from vaultline.functions.replies import accept_repeated_keys, asked_question, parsed
+    accept_repeated_keys(spark)
+    texts = ['{"a":1}', ' {"a":1,"a":2} ', '{"a":1}] junk', '{"a":1},{}', "[1]", "", None]  # made up
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parsed("t").isNotNull()).collect()] == [True, True] + [False] * 5
+    request = ('{"messages":[{"role":"user","content":[{"type":"text","text":"old"}]},{"role":"user","content":'
+               '[{"type":"image"},{"type":"text","text":"new"},{"type":"text","text":"x"}]},{"role":"tool"}]}')
+    asked = spark.createDataFrame([(request,), ("{}",), ("no",)], "r string").select(asked_question("r"))
+    assert [r[0] for r in asked.collect()] == ["new", None, None]
 
 
 def test_run_data_tests_marks_failed_run(spark):
