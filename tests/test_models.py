@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vaultline.functions.redaction import EMAIL, PHONE_NUMBER
+from vaultline.functions.redaction import EMAIL, PHONE_NUMBER, redact_message
 from vaultline.plans import questions, tickets
 
 SCALES = ["sf0.01", "odd"]
@@ -64,3 +64,21 @@ def test_interaction_summary_is_clean(spark, scale):
         assert not re.search(EMAIL, text)
         assert not re.search(PHONE_NUMBER, text)
         assert not re.search(r"(?i)my (name|address) is", text)
+
+
+def test_summary_puts_the_main_topic_first_without_personal_data(spark):
+    # Made-up tickets: three about a stolen card in other words each, and noise.
+    texts = ["Hello, my card was stolen on the train. Thanks for everything today.",
+             "My stolen card still works. My address is 12 St. James Road. Thanks for everything today.",
+             "Hi, please block the stolen card now. Thanks for everything today.",
+             "Where is the nearest branch. My name is Anna Maria Lopez. Thanks for everything today.",
+             "My address is 12 St. James Road."]
+    rows = [(i, "c", None, t) for i, t in enumerate(texts)] + [
+        (10 + i, f"other{i}", None, "Thanks for everything today. Is the branch open.") for i in range(9)]
+    redacted = spark.createDataFrame(rows, "ticket_id long, customer_id string, created_at timestamp, t string") \
+        .withColumn("redacted_text", redact_message("t"))
+    summary = tickets.interaction_summaries(redacted).filter("customer_id = 'c'").first()
+    assert summary["ticket_count"] == 5
+    topics = summary["interaction_summary"].removeprefix("Customer wrote about: ").split("; ")
+    assert all("stolen" in t for t in topics[:3]) and len(topics) == 5
+    assert not {"James", "Road", "Lopez", "Anna"} & set(summary["interaction_summary"].replace(";", " ").split())

@@ -110,3 +110,42 @@ def test_document_ingest_and_index_refresh(spark, tmp_path, parts):
                    os.path.join(src, "replay.parquet"))
     store = documents.ingest_documents(spark, src, root, max_files_per_trigger=1, compact_every=2)
     assert_frames_equal(store.ledger.current().toPandas(), oracle("document_ingest"))
+
+
+def test_alert_of_an_idle_warehouse_is_stored_once_its_day_closes(spark, tmp_path):
+    import datetime as dt
+    from vaultline.sources.schemas import RAW_SCHEMAS
+    src, root = str(tmp_path / "arrivals"), str(tmp_path / "out")
+
+    def arrive(part, rows):  # made-up metering rows: warehouse, day, credits
+        made = [(part * 10 + i, w, "WAREHOUSE_METERING", day, day + dt.timedelta(hours=1), credits,
+                 day + dt.timedelta(hours=2)) for i, (w, day, credits) in enumerate(rows)]
+        spark.createDataFrame(made, RAW_SCHEMAS["metering_intervals"]).write.mode("append").parquet(src)
+
+    arrive(0, [("A", dt.datetime(2025, 1, 10, 9), 50.0)])
+    usage.spend_alerts(spark, src, root)
+    arrive(1, [("B", dt.datetime(2025, 2, 20, 9), 1.0)])
+    assert usage.spend_alerts(spark, src, root).count() == 1
+    stored = usage.VersionedTable(spark, f"{root}/spend_alerts", usage.ALERT_SCHEMA).current()
+    assert [(r["warehouse_name"], r["tier"]) for r in stored.collect()] == [("A", 50)]
+
+
+def test_one_bad_document_stops_no_other(spark, tmp_path):
+    import datetime as dt
+    from vaultline.sources.schemas import RAW_SCHEMAS
+    src = str(tmp_path / "arrivals")
+    rows = [(i, f"policy/p{i}.txt", dt.datetime(2025, 1, 1), 1, text, "u")  # made-up documents
+            for i, text in enumerate(["good text", "corrupt", None])]
+    spark.createDataFrame(rows, RAW_SCHEMAS["doc_uploads"]).write.parquet(src)
+
+    def parse(content):
+        if content == "corrupt":
+            raise ValueError("not a document")
+        return content.upper()
+
+    store = documents.ingest_documents(spark, src, str(tmp_path / "out"), parse=parse)
+    assert {r["upload_id"]: r["status"] for r in store.ledger.current().collect()} == {
+        0: "PROCESSED", 1: "FAILED", 2: "REVIEW"}
+    assert [(r["upload_id"], r["error"]) for r in store.errors.current().collect()] == [
+        (1, "ValueError: not a document")]
+    assert [r["chunk_text"] for r in store.chunks.current().collect()] == ["GOOD TEXT"]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.redaction import redact_message
-from vaultline.functions.text import clean, is_blank
+from vaultline.functions.text import clean, is_blank, tokens
 from vaultline.operators.ranking import rank_within
 from vaultline.operators.textmodel import predict, save_model, train
 from vaultline.operators.versions import distinct_by_key
@@ -126,38 +126,64 @@ GREETING = r"(?i)^(hello support team|hello|hi|dear [^,]*)\s*,\s*"
 SENTENCE_END = r"(?<=[.!?])\s+"
 
 
-def intent_sentence(text: Column) -> Column:
-    """The first sentence that carries no personal phrase, greeting and final stop removed."""
+def own_sentences(text: Column) -> Column:
+    """The sentences that carry no personal phrase, greeting and final stop removed.
+
+    The sentence after an address phrase is left out as well: an abbreviation
+    such as "St." ends the phrase early. So are sentences of fewer than three words.
+    """
     sentences = F.split(text, SENTENCE_END)
 
+    def with_address(s: Column) -> Column:
+        return F.lower(s).contains("my address is")
+
     def personal(s: Column) -> Column:
-        return (F.lower(s).contains("my name is") | F.lower(s).contains("my address is")
-                | s.contains("[EMAIL]") | s.contains("[PHONE_NUMBER]"))
+        return (with_address(s) | F.lower(s).contains("my name is") | s.contains("[EMAIL]")
+                | s.contains("[PHONE_NUMBER]"))
+
+    kept = F.filter(sentences, lambda s, i: ~personal(s) & ~F.coalesce(
+        with_address(F.get(sentences, i - 1)), F.lit(False)))
+    plain = F.transform(kept, lambda s: clean(F.regexp_replace(F.regexp_replace(s, GREETING, ""),
+                                                               r"[.!?]+$", "")))
+    return F.filter(plain, lambda s: F.size(tokens(s)) >= 3)
 
-    kept = F.filter(sentences, lambda s: ~personal(s) & (F.length(clean(s)) > 0))
-    first = F.regexp_replace(F.element_at(kept, 1), GREETING, "")
-    return clean(F.regexp_replace(first, r"[.!?]+$", ""))
+
+def ticket_topics(usable: DataFrame) -> DataFrame:
+    """Per ticket the sentence that best represents all that its customer wrote.
+
+    A word counts by the share of the customer's tickets that have it and by how
+    rare it is in all tickets; a sentence counts by the mean of its words.
+    """
+    sentences = usable.select("customer_id", "ticket_id", F.explode(F.array_distinct(
+        own_sentences(F.col("redacted_text")))).alias("topic"))
+    words = sentences.select("*", F.explode(F.array_distinct(tokens("topic"))).alias("word"))
+    held = words.select("customer_id", "ticket_id", "word").distinct()
+    n_tickets = usable.agg(F.count(F.lit(1))).scalar()
+    rarity = held.groupBy("word").agg(F.log(n_tickets / F.count(F.lit(1))).alias("rarity"))
+    weights = (held.groupBy("customer_id", "word").agg(F.count(F.lit(1)).alias("n")).join(rarity, "word")
+               .select("customer_id", "word", (F.col("n") * F.col("rarity")).alias("weight")))
+    scored = (words.join(weights, ["customer_id", "word"])
+              .groupBy("ticket_id", "topic").agg(F.avg("weight").alias("score")))
+    return scored.groupBy("ticket_id").agg(F.max(F.struct("score", "topic")).alias("_best")).select(
+        "ticket_id", F.round("_best.score", 9).alias("score"), F.col("_best.topic").alias("topic"))
 
 
 def interaction_summaries(redacted: DataFrame, topics: int = SUMMARY_TOPICS) -> DataFrame:
-    """Per customer: ticket count and the topics the customer wrote about most.
+    """Per customer: ticket count and what the customer wrote about, the main topic first.
 
-    Every ticket counts: topics (intent sentences) are counted per customer and
-    ranked by frequency, then by the latest ticket; the summary lists the
-    leading ``topics`` with their counts, within the character budget. Counts
-    combine on the map side, so a prolific customer never gathers its tickets
-    in one place.
+    Every ticket adds its most representative sentence. Equal ones are counted
+    together, and the summary lists the best ``topics`` with their counts, within
+    the character budget. Counts combine on the map side, so a prolific customer
+    never gathers its tickets in one place.
     """
     usable = redacted.filter(F.col("customer_id").isNotNull() & ~is_blank("redacted_text"))
     counts = usable.groupBy("customer_id").agg(F.count(F.lit(1)).alias("ticket_count"))
-    per_topic = (usable.select("customer_id", "created_at",
-                               F.coalesce(intent_sentence(F.col("redacted_text")),
-                                          F.lit("a general request")).alias("topic"))
-                 .groupBy("customer_id", "topic")
-                 .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("last")))
+    per_topic = (usable.join(ticket_topics(usable), "ticket_id", "left")
+                 .groupBy("customer_id", F.coalesce("topic", F.lit("a general request")).alias("topic"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("last"),
+                      F.max(F.coalesce("score", F.lit(-1.0))).alias("score")))
     top = rank_within(per_topic, ["customer_id"],
-                      [F.col("n").desc(), F.col("last").desc(), F.col("topic").asc()], "rn",
-                      topics)
+                      [F.col("score").desc(), F.col("last").desc(), F.col("topic").asc()], "rn", topics)
     item = F.when(F.col("n") > 1, F.format_string("%s (%d tickets)", F.col("topic"), F.col("n"))) \
             .otherwise(F.col("topic"))
     texts = (top.select("customer_id", "rn", item.alias("item"))

@@ -14,7 +14,7 @@ so both copies are on time or both late) and the aggregation state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import clean_upper
@@ -119,8 +119,8 @@ def spend_alerts(spark: SparkSession, source: str, root: str, monthly_quota: flo
                  max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Append each (warehouse, month, tier) alert once.
 
-    Each batch's counted rows are appended to a metering log; months the batch
-    touches are re-evaluated from the log, and only alerts on dates that can no
+    Each batch's counted rows are appended to a metering log; months that the batch
+    touches or that were still open before it are evaluated from the log, and only alerts on dates that can no
     longer change are appended (a date is final once arrivals have passed its
     end plus the arrival lag). Alerts on dates that are still open are worked
     out when the table is read and never stored, so a later run can go on from here.
@@ -133,14 +133,22 @@ def spend_alerts(spark: SparkSession, source: str, root: str, monthly_quota: flo
     alerts = VersionedTable(spark, f"{root}/spend_alerts", ALERT_SCHEMA)
     keys = ["warehouse_name", "month_start", "tier"]
 
+    def last_closed_day(rows: DataFrame) -> Column:
+        seen_until = rows.agg(F.max("arrived_at")).scalar()
+        return F.date_sub(F.to_date(seen_until - F.expr(f"INTERVAL {ARRIVAL_LAG}")), 1)
+
     def evaluate(batch_id: int, touched: DataFrame) -> None:
         all_rows = log.current()
+        # Days that were still open after the last batch may have closed since, even
+        # where nothing new arrived for their warehouse.
+        closed_before = last_closed_day(all_rows.filter(F.col("batch_id") < batch_id))
+        were_open = all_rows.filter(F.coalesce(F.col("usage_date") > closed_before, F.lit(True)))
+        touched = touched.unionByName(were_open.select(
+            "warehouse_name", F.trunc("usage_date", "month").alias("month_start"))).distinct()
         months = all_rows.withColumn("month_start", F.trunc("usage_date", "month")).join(
             touched, ["warehouse_name", "month_start"], "left_semi")
         new = crossings(months.drop("month_start"), monthly_quota, tiers)
-        seen_until = all_rows.agg(F.max("arrived_at")).scalar()
-        closed = F.date_sub(F.to_date(seen_until - F.expr(f"INTERVAL {ARRIVAL_LAG}")), 1)
-        new = new.filter(F.col("crossed_on") <= closed)
+        new = new.filter(F.col("crossed_on") <= last_closed_day(all_rows))
         have = alerts.current()
         fresh = new.join(have.select(*keys), keys, "left_anti")
         alerts.commit(batch_id, have.unionByName(fresh))
