@@ -6,7 +6,7 @@ import zlib
 
 from tokenizers import Tokenizer
 
-from vaultline.llm.chunk_encoding import decode_ids, encode_texts
+from vaultline.llm.chunk_encoding import ChunkCodec, decode_ids, encode_and_decode, encode_texts
 from vaultline.llm.texts import tokenizer_path
 from vaultline.llm.token_files import read_token_files, write_token_files
 from vaultline.session import new_run_dir
@@ -40,6 +40,24 @@ def test_chunked_encoding_equals_the_library_and_decodes(spark):
         assert r["decoded"] == library.decode(want, skip_special_tokens=False) == (r["text"] or "")
 
 
+def test_one_pass_gives_the_same_ids_and_texts(spark):
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(odd_texts())],
+                                 "doc_id long, text string, ids int")
+    want = {r["doc_id"]: r["ids"] for r in encode_texts(docs, BYTES).collect()}
+    for r in encode_and_decode(docs, BYTES).collect():
+        assert r["ids"] == want[r["doc_id"]] and r["decoded"] == (r["text"] or "")
+
+
+def test_forgetting_changes_nothing():
+    with open(BYTES, "rb") as f:
+        small = ChunkCodec(f.read(), remembered_bytes=1000)
+    library, texts = Tokenizer.from_file(BYTES), [t for t in odd_texts() if t]
+    for start in range(0, len(texts), 50):
+        part = texts[start:start + 50]
+        assert [unpack(i) for i in small.encode(part)] == [
+            library.encode(t, add_special_tokens=False).ids for t in part]
+
+
 def test_token_files_hold_every_document_in_order(spark):
     texts = odd_texts()
     rows = [(i * 3, t) for i, t in enumerate(texts)] + [(6, texts[2]), (None, "no id")]
@@ -64,6 +82,7 @@ def test_token_files_hold_every_document_in_order(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(empty, BYTES), BYTES).count() == 0
+    assert encode_and_decode(empty, BYTES).count() == 0
     folder = new_run_dir(spark, "test")
     write_token_files(empty, folder, WORDS, end_id=1)
     assert read_token_files(spark, folder).count() == 0

@@ -53,27 +53,40 @@ def cut_points(text: str, window: int = 16, mean_chars: int = 512) -> list[int]:
     return [0, *cuts[cuts < len(text)].tolist(), len(text)]
 
 
-class ChunkCodec:
-    """Encodes texts to ids (little-endian unsigned 32-bit) and decodes them."""
+class Decoder:
+    """Turns ids (little-endian unsigned 32-bit) back into text."""
 
-    def __init__(self, vocabulary: bytes, remembered_pieces: int = 400_000,
-                 remembered_chunks: int = 50_000):
-        import tiktoken
+    def __init__(self, vocabulary: bytes):
         spec = json.loads(vocabulary)
         letters = byte_letters()
-        ranks = {bytes(letters[c] for c in piece): i for piece, i in spec["model"]["vocab"].items()}
+        self.ranks = {bytes(letters[c] for c in piece): i for piece, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bpe = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
-                                     special_tokens={})
-        self.token_bytes = {i: b for b, i in ranks.items()} | {
+        self.token_bytes = {i: b for b, i in self.ranks.items()} | {
             i: s.encode() for s, i in self.special.items()}
+
+    def decode(self, ids: bytes) -> str:
+        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, np.uint32).tolist())
+                        ).decode("utf-8", "replace")
+
+
+class ChunkCodec(Decoder):
+    """Encodes texts to ids, and decodes them.
+
+    Remembers what it encoded in up to about ``remembered_bytes`` of memory.
+    """
+
+    def __init__(self, vocabulary: bytes, remembered_bytes: int = 80_000_000):
+        import tiktoken
+        super().__init__(vocabulary)
+        self.bpe = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=self.ranks,
+                                     special_tokens={})
         self.size_of = np.zeros(max(self.token_bytes) + 1, np.int64)
         for i, b in self.token_bytes.items():
             self.size_of[i] = len(b)
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.pieces: dict[str, bytes] = {}
         self.chunks: dict[str, tuple[str, bytes, str]] = {}
-        self.remembered = remembered_pieces, remembered_chunks
+        self.most, self.held_bytes = remembered_bytes, 0
 
     def learn(self, pieces: list[str]) -> None:
         """Encode new pieces in one call: each begins at a certain break, so the ids can be cut there."""
@@ -82,9 +95,13 @@ class ChunkCodec:
         at = np.searchsorted(np.cumsum(self.size_of[ids]), ends) + 1
         raw, start = ids.tobytes(), 0
         for piece, end in zip(pieces, (at * 4).tolist()):
-            self.pieces[piece] = raw[start:end]
+            self.remember(piece, raw[start:end])
             start = end
 
+    def remember(self, piece: str, ids: bytes) -> None:
+        self.pieces[piece] = ids
+        self.held_bytes += len(piece) + len(ids) + 200  # with Python's own share
+
     def encode_piecewise(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
@@ -96,6 +113,7 @@ class ChunkCodec:
             self.learn(list(fresh))
         for c, ps in split.items():
             self.chunks[c] = (ps[0], self.encode_piecewise(ps[1:-1]), ps[-1] if ps[1:] else "")
+            self.held_bytes += 2 * len(c) + len(self.chunks[c][1]) + 400
 
     def join(self, chunks: list[str]) -> bytes:
         """Ids of the text that the chunks make up, with every join repaired."""
@@ -111,13 +129,14 @@ class ChunkCodec:
 
     def encode_stretch(self, text: str) -> bytes:
         if text not in self.pieces:
-            self.pieces[text] = np.array(self.bpe.encode_ordinary(text), np.uint32).tobytes()
+            self.remember(text, np.array(self.bpe.encode_ordinary(text), np.uint32).tobytes())
         return self.pieces[text]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for held, most in zip((self.pieces, self.chunks), self.remembered):
-            if len(held) > most:
-                held.clear()
+        if self.held_bytes > self.most:
+            self.pieces.clear()
+            self.chunks.clear()
+            self.held_bytes = 0
         cut = []
         for text in texts:
             parts = []
@@ -129,10 +148,6 @@ class ChunkCodec:
         return [b"".join(np.uint32(self.special[part]).tobytes() if i % 2 else self.join(cs)
                          for i, (part, cs) in enumerate(parts)) for parts in cut]
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, np.uint32).tolist())
-                        ).decode("utf-8", "replace")
-
 
 def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies.
@@ -170,20 +185,34 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str, ids: str = "ids",
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = ChunkCodec(vocabulary)
+        decoder = Decoder(vocabulary)
         for batch in batches:
-            yield pd.Series([codec.decode(x or b"") for x in batch], dtype=object)
+            yield pd.Series([decoder.decode(x or b"") for x in batch], dtype=object)
 
     return encoded.withColumn(name, decode(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary_file: str, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded``, the text decoded from them, with one encoder per task."""
+    vocabulary = read_bytes(vocabulary_file)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = ChunkCodec(vocabulary)
+        for batch in batches:
+            ids = [i for part in slices(batch) for i in codec.encode(part)]
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+    return docs.withColumn("_both", both(F.col(text))).withColumns(
+        {"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")}).drop("_both")
+
+
 def encoded_documents(spark: SparkSession, raw_dir: str,
                       tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: token count and digests of its ids and of the text decoded from them."""
     vocabulary = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
-    encoded = encode_texts(documents(spark, raw_dir).select("doc_id", "text"), vocabulary)
-    decoded = decode_ids(encoded.select("doc_id", "ids"), vocabulary)
-    return decoded.select(
+    encoded = encode_and_decode(documents(spark, raw_dir).select("doc_id", "text"), vocabulary)
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
