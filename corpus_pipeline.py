@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm.benchmark_leaks import find_leaks
-from vaultline.llm.chunk_encoding import decode_ids, encode_texts
+from vaultline.llm.chunk_encoding import encode_and_decode
 from vaultline.llm.exact_copies import find_copies
 from vaultline.llm.near_copies import near_copies
 from vaultline.llm.quality_scores import fold, score_quality
@@ -54,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, decoded again to confirm that they spell its text."""
     vocabulary = tokenizer_path("byte_bpe_50k.json")
-    encoded = decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    encoded = encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           (F.col("decoded") == text_or_empty()).alias("restored"))
 
