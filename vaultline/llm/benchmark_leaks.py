@@ -23,28 +23,33 @@ UNITS = ("mm cm km kg mg ml lb oz ft mph kmh percent euro euros dollar dollars p
          "minute minutes hour hours day days week weeks month months year years")
 NUMBER, NAME, UNIT = "numberslot", "nameslot", "unitslot"
 # A capitalised word that no sentence end precedes.
-NAMES = r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{Ll}+"
-EDGE_MARKS = r"(?<!\S)[^\p{L}\p{N}\s]+|[^\p{L}\p{N}\s]+(?!\S)"
-
-
-def spaced(text: Column) -> Column:
-    """Text with one plain space wherever it has white space of any kind."""
-    return F.regexp_replace(text, r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]", " ")
+NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;:][\s\p{Z}]{1,9}\p{Lu})\p{Ll}+"
+# A run without white space, from its first letter or digit to its last.
+WORDS = r"[\p{L}\p{N}](?:[^\s\p{Z}]*[\p{L}\p{N}])?"
 
 
 def words_of(text: Column) -> Column:
     """Lower-case words without marks at their edges."""
-    return F.filter(F.split(F.lower(F.regexp_replace(spaced(text), EDGE_MARKS, "")), r"\s+"),
-                    lambda w: w != "")
+    return F.regexp_extract_all(F.lower(text), F.lit(WORDS), 0)
+
+
+def marked_words(text: Column) -> Column:
+    """``words_of``, with the name placeholder put before every name."""
+    return words_of(F.regexp_replace(text, NAMES, f"{NAME}$0"))
+
+
+def typed(word: Column) -> Column:
+    """A number's or unit's placeholder, else the word."""
+    return F.when(word.substr(1, 1).between("0", "9"), NUMBER).when(
+        word.isin(UNITS.split()), UNIT).otherwise(word)
 
 
-def template_of(text: Column, names: bool = True) -> Column:
-    """``words_of`` with placeholders, one for one; without ``names``, letter case has no effect."""
-    text = F.regexp_replace(spaced(text), NAMES, NAME) if names else spaced(text)
-    plain = F.lower(F.regexp_replace(text, EDGE_MARKS, ""))
-    plain = F.regexp_replace(plain, r"(?<!\S)\d\S*", NUMBER)
-    plain = F.regexp_replace(plain, rf"(?<!\S)({UNITS.replace(' ', '|')})(?!\S)", UNIT)
-    return F.filter(F.split(plain, r"\s+"), lambda w: w != "")
+def template_of(marked: Column, names: bool = True) -> Column:
+    """Marked words with placeholders, one for one; without ``names``, letter case has no effect."""
+    def slot(word: Column) -> Column:
+        name = F.lit(NAME) if names else typed(F.substring(word, len(NAME) + 1, 2**31 - 1))
+        return F.when(word.startswith(NAME), name).otherwise(typed(word))
+    return F.transform(marked, slot)
 
 
 def windows(texts: DataFrame, key: str, size: int) -> DataFrame:
@@ -53,8 +58,9 @@ def windows(texts: DataFrame, key: str, size: int) -> DataFrame:
     ``id`` is the hash with names as placeholders. ``window`` is that and, in a
     second row where it differs, the hash with names as lower-case words.
     """
-    words = texts.select(key, template_of(text_or_empty()).alias("words"),
-                         template_of(text_or_empty(), names=False).alias("named"))
+    words = texts.select(key, marked_words(text_or_empty()).alias("marked")).select(
+        key, template_of(F.col("marked")).alias("words"),
+        template_of(F.col("marked"), names=False).alias("named"))
     # No filter on the word count: pushed below, it would build every template twice.
     starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - (size - 1)))
     return (words.select(key, F.posexplode(F.transform(starts, lambda i: F.array_distinct(F.array(
@@ -66,7 +72,7 @@ def windows(texts: DataFrame, key: str, size: int) -> DataFrame:
 def slots(texts: DataFrame, key: str) -> DataFrame:
     """(key, position, value) of every word that its template replaces."""
     pairs = texts.select(key, F.posexplode(F.arrays_zip(
-        words_of(text_or_empty()).alias("value"), template_of(text_or_empty()).alias("typed")))
+        words_of(text_or_empty()).alias("value"), template_of(marked_words(text_or_empty())).alias("typed")))
         .alias("position", "pair"))
     return pairs.filter(F.col("pair.typed").isin(NUMBER, NAME, UNIT)).select(
         key, "position", F.col("pair.value").alias("value"))
