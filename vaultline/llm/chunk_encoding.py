@@ -75,7 +75,7 @@ class ChunkCodec(Decoder):
     Remembers what it encoded in up to about ``remembered_bytes`` of memory.
     """
 
-    def __init__(self, vocabulary: bytes, remembered_bytes: int = 80_000_000):
+    def __init__(self, vocabulary: bytes, remembered_bytes: int = 30_000_000):
         import tiktoken
         super().__init__(vocabulary)
         self.bpe = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=self.ranks,
@@ -172,7 +172,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text",
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = ChunkCodec(vocabulary)
         for batch in batches:
-            yield pd.Series([ids for part in slices(batch) for ids in codec.encode(part)],
+            yield pd.Series([ids for part in slices(batch, 300_000) for ids in codec.encode(part)],
                             dtype=object)
 
     return docs.withColumn(name, encode(F.col(text)))
@@ -200,7 +200,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str, text: str = "text")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = ChunkCodec(vocabulary)
         for batch in batches:
-            ids = [i for part in slices(batch) for i in codec.encode(part)]
+            ids = [i for part in slices(batch, 300_000) for i in codec.encode(part)]
             yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
 
     return docs.withColumn("_both", both(F.col(text))).withColumns(
