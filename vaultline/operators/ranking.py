@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.session import checkpoint_root
+from vaultline.operators.runs import with_running
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
@@ -26,55 +26,15 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """A 1-based position over the whole frame in ``order``, without a single-task window.
 
-    Rows are range-partitioned on the order (partition i holds keys before
-    partition i+1), numbered within their partition, then shifted by the row
-    count of all earlier partitions. Only one row per partition travels to
-    compute the offsets. ``order`` must be a total order (end with a unique key).
-
-    The numbered rows are checkpointed (to the shared checkpoint folder) before
-    they are counted: range bounds come from sampling, and a recomputed range
-    exchange could sample different bounds than the one that numbered the rows.
+    ``order`` must be a total order (end with a unique key).
     """
-    checkpoint_root(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))).checkpoint()
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per partition: a proven bound, so it is broadcast.
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_pid", "_local", "_offset"))
+    return with_running(df, [], order, name, partitions=partitions).withColumn(name, F.col(name) + 1)
 
 
 def rank_within_spread(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
                        partitions: int | None = None) -> DataFrame:
     """Full 1-based rank per key, without sending any key's rows to a single task.
 
-    Rows are range-partitioned on (keys, order), so one key holding a large
-    share of the rows spans several partitions. Each partition numbers its
-    rows per key; each (partition, key) is then shifted by the row count of
-    the same key in earlier partitions. The numbered rows are checkpointed
-    first, so the counts see exactly the partitions that numbered them.
     ``order`` must be a total order within a key.
     """
-    checkpoint_root(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(k).asc() for k in keys], *order)
-              .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order))
-    ).checkpoint()
-    sizes = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", *[F.col(k).alias(f"_o_{k}") for k in keys],
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    cond = [local["_pid"] == offsets["_pid"]] + [
-        local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
-    return (local.join(offsets, cond).drop(offsets["_pid"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_offset", *[f"_o_{k}" for k in keys]))
+    return with_running(df, keys, order, name, partitions=partitions).withColumn(name, (F.col(name) + 1).cast("int"))

@@ -22,6 +22,8 @@ from vaultline.sources.store import write_table
 
 def key_text(*keys: str) -> Column:
     """The columns as one text without nulls; different values give different texts."""
+    if not keys:
+        return F.lit("")
     texts = [F.col(k).cast("string") for k in keys]
     return F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t),
                                  F.lit("-")) for t in texts])

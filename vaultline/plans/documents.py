@@ -118,7 +118,8 @@ def ledger_entries(ledger: DataFrame) -> DataFrame:
 def status_report(newest: DataFrame, ledger: DataFrame, limit: int = 25) -> DataFrame:
     top = newest.select("relative_path", "last_modified").orderBy(
         F.col("last_modified").desc(), F.col("relative_path").asc()).limit(limit)
-    entry = ledger_entries(ledger).withColumnRenamed("file_path", "relative_path")
+    shown = ledger.join(top.select(F.col("relative_path").alias("file_path")), "file_path", "left_semi")
+    entry = ledger_entries(shown).withColumnRenamed("file_path", "relative_path")
     return (top.join(entry, "relative_path", "left")
             .select("relative_path", "last_modified",
                     F.coalesce("status", F.lit("Not yet processed")).alias("status"),
@@ -214,17 +215,12 @@ def pii_leak_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def document_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per path: show extracted fields, else redacted text, else nothing."""
-    newest = _newest(spark, raw_dir).select("relative_path", "content_text")
-    fields = identity_fields(newest).select(
-        "relative_path", any_field(FIELD_NAMES).alias("_any"), F.lit(True).alias("_has"))
-    texts = redacted_texts(newest)
-    joined = (newest.select("relative_path")
-              .join(fields, "relative_path", "left")
-              .join(texts, "relative_path", "left"))
-    source = (F.when(F.coalesce("_any", F.lit(False)), "fields")
-               .when(~is_blank("redacted_text"), "text").otherwise("none"))
-    return joined.select("relative_path", source.alias("context_source"),
-                         F.coalesce("_has", F.lit(False)).alias("has_fields"))
+    has_fields = F.col("relative_path").startswith("kyc/") & F.col("content_text").isNotNull()
+    found = F.coalesce(*extract_fields("content_text")).isNotNull()
+    source = (F.when(has_fields & found, "fields")
+               .when(~is_blank(redact_document("content_text")), "text").otherwise("none"))
+    return _newest(spark, raw_dir).select("relative_path", source.alias("context_source"),
+                                          has_fields.alias("has_fields"))
 
 
 def fields_missing(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -32,9 +32,10 @@ def land_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     audits = []
     for name in LANDED_TABLES:
         landed = write_table(read_table(spark, raw_dir, name), f"{run}/landed/{name}")
-        distinct_n = landed.distinct().agg(F.count(F.lit(1))).scalar()
-        audits.append(landed.agg(F.count(F.lit(1)).alias("rows_read")).select(
-            F.lit(name).alias("table_name"), "rows_read", distinct_n.alias("rows_distinct")))
+        copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        audits.append(copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"),
+                                 F.count(F.lit(1)).alias("rows_distinct"))
+                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_distinct"))
     return write_table(_union(audits), f"{run}/row_audit")
 
 
