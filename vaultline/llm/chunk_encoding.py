@@ -20,8 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from vaultline.llm.texts import documents, read_bytes, slices, tokenizer_path
 
@@ -192,19 +194,28 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str, ids: str = "ids",
     return encoded.withColumn(name, decode(F.col(ids)))
 
 
-def encode_and_decode(docs: DataFrame, vocabulary_file: str, text: str = "text") -> DataFrame:
-    """Add ``ids`` and ``decoded``, the text decoded from them, with one encoder per task."""
+def encode_and_decode(docs: DataFrame, vocabulary_file: str, text: str = "text",
+                      rows: int = 100) -> DataFrame:
+    """Add ``ids`` and ``decoded``, the text decoded from them, with one encoder per task.
+
+    Only ``rows`` texts at a time are held as Python objects.
+    """
     vocabulary = read_bytes(vocabulary_file)
+    docs = docs.drop("ids", "decoded")
+    schema = StructType([*docs.schema.fields, StructField("ids", BinaryType()),
+                         StructField("decoded", StringType())])
 
-    @F.pandas_udf("ids binary, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChunkCodec(vocabulary)
         for batch in batches:
-            ids = [i for part in slices(batch, 300_000) for i in codec.encode(part)]
-            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
-
-    return docs.withColumn("_both", both(F.col(text))).withColumns(
-        {"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")}).drop("_both")
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                ids = codec.encode([t or "" for t in part.column(text).to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(ids, pa.binary()),
+                     pa.array(map(codec.decode, ids), pa.string())], names=schema.names)
+
+    return docs.mapInArrow(both, schema)
 
 
 def encoded_documents(spark: SparkSession, raw_dir: str,
