@@ -5,10 +5,11 @@ document with a smaller id. Suffix arrays don't span a cluster, so the corpus is
 first cut into independent pieces without losing a match: every string of
 ``length`` bytes is filed under the k-byte sequence in it that hashes lowest,
 its anchor, so equal strings have equal anchors. Anchors that no other document
-has are left out. The strings that share one anchor of a text overlap; together
-they are its context. Equal contexts are merged, and where an anchor keeps
-several, these are suffix-sorted, which brings equal strings together. All of
-them hold the anchor, so there it shrinks to a single symbol.
+has are left out, and so are whole copies of a text, which go as they are. The
+strings that share one anchor of a text overlap; together they are its context.
+Hashes tell which anchors have the same context everywhere. Where contexts
+differ, their bytes are gathered and suffix-sorted, which brings equal strings
+together. All of them hold the anchor, so there it shrinks to a single symbol.
 
 An anchor at the edge of a widespread passage has other surroundings in every
 document. The contexts of such common anchors are never gathered: their strings
@@ -111,6 +112,22 @@ def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarra
     return out
 
 
+def bitmap(slots: DataFrame, size: int) -> np.ndarray:
+    """``size`` bits, packed, of which those numbered in the column ``slot`` are set."""
+    # Spark's bitmap functions count from 1 and fill 2**15 bits a bucket.
+    buckets = (slots.select(F.bitmap_bucket_number(F.col("slot") + 1).alias("bucket"),
+                            F.bitmap_bit_position(F.col("slot") + 1).alias("bit"))
+               .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bits = np.zeros((size >> 15, 2**12), np.uint8)
+    for row in buckets.toLocalIterator():
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def holds(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
 def joined_runs(starts: list[int], offset: int, length: int) -> list[int]:
     """Runs of bytes that strings of ``length`` bytes cover, each as start * RUN + size."""
     runs: list[list[int]] = []
@@ -145,43 +162,55 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                 found.append(np.repeat(hashes, np.where(times > OFTEN, times, 1)).view(np.int64))
             yield pd.DataFrame({"fingerprint": np.concatenate(found)})
 
-    named = docs.filter("doc_id IS NOT NULL")
+    named = docs.filter(F.col("doc_id").isNotNull() & (F.octet_length("raw") >= length))
+    digests = named.select("doc_id", "version", F.unhex(F.sha2("raw", 256)).alias("digest"))
+    copied = (digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter("first < last"))
+    copies = write_table(digests.join(copied, "digest").filter("doc_id > first")
+                         .select("doc_id", "version").distinct(), f"{folder}/copies")
+    named = named.join(copies, ["doc_id", "version"], "left_anti")
+
     repeated = repeated_fingerprints(named.select("raw").mapInPandas(find, "fingerprint long"))
-    # Spark's bitmap functions count from 1 and fill 2**15 bits a bucket.
-    slot = F.explode(F.array_compact(F.array(
-        F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS) + 1,
-        F.when(F.col("n") > common,
-               F.shiftrightunsigned("fingerprint", 64 - COMMON_BITS) + (2**SIEVE_BITS + 1)))))
-    buckets = (repeated.select(slot.alias("slot")).select(F.bitmap_bucket_number("slot").alias("bucket"),
-                               F.bitmap_bit_position("slot").alias("bit"))
-               .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    sieve = np.zeros((2**(SIEVE_BITS - 15) + 2**(COMMON_BITS - 15), 2**12), np.uint8)  # of fixed size
-    for row in buckets.toLocalIterator():
-        sieve[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(sieve.ravel())
+    slot = F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS)
+    common_slot = F.shiftrightunsigned("fingerprint", 64 - COMMON_BITS) + 2**SIEVE_BITS
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(repeated.select(F.explode(F.array_compact(
+        F.array(slot, F.when(F.col("n") > common, common_slot)))).alias("slot")),
+        2**SIEVE_BITS + 2**COMMON_BITS))
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = shared.value
-
-        def holds(slot: np.ndarray) -> np.ndarray:
-            return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-
         for batch in batches:
             rows = []
             for doc_id, version, raw in zip(batch["doc_id"], batch["version"], batch["raw"]):
                 at, hashes, first, last = anchors(raw, length, width)
-                hit = holds((hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64))
+                hit = holds(bits, (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64))
                 at, hashes, first, last = at[hit], hashes[hit], first[hit], last[hit]
-                spread = holds((hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64) + 2**SIEVE_BITS)
+                spread = holds(bits, (hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64) + 2**SIEVE_BITS)
                 rows += [(doc_id, version, a, h, s, raw[a:k] + ANCHOR + raw[k + width:b + length])
                          for k, h, s, a, b in zip(at.tolist(), hashes.view(np.int64).tolist(),
                                                   spread.tolist(), first.tolist(), last.tolist())]
             yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "anchor", "spread", "context"])
 
-    places = named.mapInPandas(
+    # Written once; later steps read the bytes of contexts only where these differ.
+    name = F.xxhash64("context").alias("name")  # unique among the contexts of an anchor
+    places = write_table(named.mapInPandas(
         surround, "doc_id long, version long, start int, anchor long, spread boolean, context binary")
-    contexts = places.groupBy("anchor", "spread", "context").agg(F.min("doc_id").alias("owner"),
-                                                                 F.max("doc_id").alias("last"))
+        .select("*", name, (F.octet_length("context") + (width - 1)).alias("size")), f"{folder}/places")
+    surroundings = write_table(places.groupBy("anchor").agg(
+        F.min("name").alias("name"), F.max("name").alias("other"), F.min("doc_id").alias("owner"),
+        F.max("doc_id").alias("last")).filter("owner < last"), f"{folder}/anchors")
+    alike = surroundings.filter("name = other").select(
+        "anchor", "name", "owner", F.array().cast("array<int>").alias("earlier"))
+    differing = docs.sparkSession.sparkContext.broadcast(bitmap(surroundings.filter("name < other").select(
+        F.shiftrightunsigned("anchor", 64 - SIEVE_BITS).alias("slot")), 2**SIEVE_BITS))
+
+    @F.pandas_udf("boolean")
+    def differs(anchor: pd.Series) -> pd.Series:
+        hashes = anchor.to_numpy(np.int64).view(np.uint64)
+        return pd.Series(holds(differing.value, (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)))
+
+    contexts = places.filter(differs("anchor")).groupBy("anchor", "spread", "name", "context").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         """Suffix-sort the contexts of whole anchors, some ``sorted_bytes`` at a time."""
@@ -222,10 +251,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
         if held:
             yield judge(pd.concat(held, ignore_index=True))
 
-    name = F.xxhash64("context")  # unique among the contexts of an anchor
     compared = write_table(
-        contexts.repartition("anchor", F.when(F.col("spread"), name))
-        .sortWithinPartitions("anchor").withColumn("name", name).mapInPandas(
+        contexts.repartition("anchor", F.when(F.col("spread"), F.col("name")))
+        .sortWithinPartitions("anchor").mapInPandas(
             compare, "anchor long, name long, owner long, last long, earlier array<int>, context binary"),
         f"{folder}/contexts")
     whole = compared.filter("context IS NOT NULL")
@@ -242,21 +270,24 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     judged = (compared.filter("context IS NULL").select("anchor", "name", "owner", "earlier")
               .union(whole.filter("last > owner").select("anchor", "name", "owner",
                                                          F.array().cast("array<int>")))
-              .union(later))
-    spans = (places.select("doc_id", "version", "start", "anchor", name.alias("name"),
-                           (F.octet_length("context") + (width - 1)).alias("size"))
+              .union(later).union(alike))
+    spans = (places.select("doc_id", "version", "start", "anchor", "name", "size")
              .join(judged, ["anchor", "name"])
              .select("doc_id", "version", F.explode(
                  F.when(F.col("doc_id") > F.col("owner"),
                         F.array(F.col("start").cast("long") * RUN + F.col("size")))
                  .otherwise(F.transform("earlier", lambda run: F.col("start").cast("long") * RUN + run)))
                      .alias("run"))
-             .groupBy("doc_id", "version").agg(F.collect_list("run").alias("runs")))
+             .groupBy("doc_id", "version").agg(F.collect_list("run").alias("runs"), F.lit(False).alias("copy"))
+             .union(copies.select("doc_id", "version", F.array().cast("array<long>"), F.lit(True))))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, raw, runs in zip(batch["doc_id"], batch["raw"], batch["runs"]):
+            for doc_id, raw, runs, copy in zip(batch["doc_id"], batch["raw"], batch["runs"], batch["copy"]):
+                if copy:
+                    rows.append((doc_id, len(raw), len(raw), 1, b""))
+                    continue
                 runs = np.asarray(() if runs is None else runs, np.int64)
                 edges = (np.bincount(runs // RUN, minlength=len(raw) + 1)
                          - np.bincount(runs // RUN + runs % RUN, minlength=len(raw) + 1))
@@ -267,7 +298,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
                                ).astype({"doc_id": "Int64"})
 
-    return docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "raw", "runs").mapInPandas(
+    return docs.join(spans, ["doc_id", "version"], "left").select(
+        "doc_id", "raw", "runs", F.coalesce("copy", F.lit(False)).alias("copy")).mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
