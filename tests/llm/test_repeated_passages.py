@@ -65,5 +65,12 @@ def test_widespread_passage_in_different_surroundings(spark):
         assert (*g[:4], bytes(g[4])) == w
 
 
+def test_passage_shorter_than_the_length(spark):
+    """Texts share anchors, but no string that is long enough."""
+    rows = [(i, str(i) * 40 + "forty bytes that all of these texts hold" + str(i + 1) * 40) for i in range(1, 9)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(i, 0) for i, _ in rows]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

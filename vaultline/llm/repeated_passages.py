@@ -82,8 +82,10 @@ def shared_parts(contexts: list[bytes], anchor: np.ndarray, length: int) -> np.n
     _, kind, times = np.unique(hashes[at], return_inverse=True, return_counts=True)
     at = at[times[kind] > 1]
     context = context[at]
-    edge = np.flatnonzero(np.r_[True, context[1:] != context[:-1]]) if len(at) else at
     parts = np.zeros((len(contexts), 2), np.int64)
+    if not len(at):
+        return parts
+    edge = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
     parts[context[edge], 0] = at[edge] - first[context[edge]]
     parts[context[edge], 1] = at[np.r_[edge[1:], len(at)] - 1] - first[context[edge]] + length
     return parts
