@@ -26,14 +26,18 @@ QUOTIENT_BITS = 10  # runs in a slice of a filter: 2 ** QUOTIENT_BITS
 FILTER_SCHEMA = "slice int, runs binary, remainders binary, counts binary"
 
 
-def pack(fingerprints: np.ndarray, counts: np.ndarray, slice_bits: int) -> pd.DataFrame:
-    """Filter slices of distinct sorted fingerprints: run lengths, remainders and counters."""
+def pack(fingerprints: np.ndarray, counts: np.ndarray, slice_bits: int, bits: int = 64) -> pd.DataFrame:
+    """Filter slices of distinct sorted fingerprints: run lengths, remainders and counters.
+
+    Only the top ``bits`` of a fingerprint are set; a remainder takes no more bytes than it needs.
+    """
     if not len(fingerprints):
         return pd.DataFrame({"slice": [], "runs": [], "remainders": [], "counts": []})
-    low = np.uint64(64 - slice_bits - QUOTIENT_BITS)
+    low, size = np.uint64(64 - slice_bits - QUOTIENT_BITS), remainder_bytes(slice_bits, bits)
     slices = (fingerprints >> np.uint64(64 - slice_bits)).astype(np.int64)
     quotients = ((fingerprints >> low) & np.uint64(2**QUOTIENT_BITS - 1)).astype(np.int64)
-    remainders = fingerprints & ((np.uint64(1) << low) - np.uint64(1))
+    remainders = (fingerprints & ((np.uint64(1) << low) - np.uint64(1))) >> np.uint64(64 - bits)
+    remainders = remainders.view(np.uint8).reshape(-1, 8)[:, :size]
     starts = np.flatnonzero(np.r_[True, slices[1:] != slices[:-1]])
     rows = [(int(slices[a]), np.bincount(quotients[a:b], minlength=2**QUOTIENT_BITS)
              .astype(np.uint32).tobytes(), remainders[a:b].tobytes(),
@@ -42,13 +46,20 @@ def pack(fingerprints: np.ndarray, counts: np.ndarray, slice_bits: int) -> pd.Da
     return pd.DataFrame(rows, columns=["slice", "runs", "remainders", "counts"])
 
 
-def unpack(row, slice_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def remainder_bytes(slice_bits: int, bits: int) -> int:
+    return max(1, -(-(bits - slice_bits - QUOTIENT_BITS) // 8))
+
+
+def unpack(row, slice_bits: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Sorted fingerprints and counters of one filter slice."""
     low = np.uint64(64 - slice_bits - QUOTIENT_BITS)
     quotients = np.repeat(np.arange(2**QUOTIENT_BITS, dtype=np.uint64),
                           np.frombuffer(row.runs, np.uint32))
     high = (np.uint64(row.slice) << np.uint64(64 - slice_bits)) | (quotients << low)
-    return high | np.frombuffer(row.remainders, np.uint64), np.frombuffer(row.counts, np.int64)
+    remainders, size = np.zeros((len(high), 8), np.uint8), remainder_bytes(slice_bits, bits)
+    remainders[:, :size] = np.frombuffer(row.remainders, np.uint8).reshape(-1, size)
+    return (high | (remainders.view(np.uint64).ravel() << np.uint64(64 - bits)),
+            np.frombuffer(row.counts, np.int64))
 
 
 def summed(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,25 +72,29 @@ def summed(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return fingerprints[first], np.add.reduceat(counts, first)
 
 
-def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
-    """(fingerprint, n) of the long values that occur more than once in a one-column frame."""
+def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
+    """(fingerprint, n) of the long values that occur more than once in a one-column frame.
+
+    With fewer ``bits``, values are compared, and returned, by their top bits only.
+    """
     parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_bits = max(4, (4 * parts - 1).bit_length())
+    top = np.uint64(2**64 - 2**(64 - bits))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, counts, new, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
-                new.append(batch["fingerprint"].to_numpy(np.int64).view(np.uint64))
+                new.append(batch["fingerprint"].to_numpy(np.int64).view(np.uint64) & top)
                 size += len(new[-1])
             if size > max(len(held), 500_000) or batch is None:  # sorts add up to n log n
                 held, counts = summed(np.concatenate([held, *new]),
                                       np.r_[counts, np.ones(size, np.int64)])
                 new, size = [], 0
-        yield pack(held, counts, slice_bits)
+        yield pack(held, counts, slice_bits, bits)
 
     def merge(filters: pd.DataFrame) -> pd.DataFrame:
-        held, counts = zip(*(unpack(row, slice_bits) for row in filters.itertuples()))
+        held, counts = zip(*(unpack(row, slice_bits, bits) for row in filters.itertuples()))
         held, counts = summed(np.concatenate(held), np.concatenate(counts))
         return pd.DataFrame({"fingerprint": held[counts > 1].view(np.int64),
                              "n": counts[counts > 1]})

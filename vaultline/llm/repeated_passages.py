@@ -32,8 +32,9 @@ from vaultline.llm.texts import documents
 from vaultline.session import new_run_dir
 from vaultline.sources.store import write_table
 
-SIEVE_BITS = 29  # the sieve of repeated anchors takes 2 ** SIEVE_BITS bits at any corpus size
-COMMON_BITS = 26  # and the one of common anchors, which follows it, 2 ** COMMON_BITS
+SIEVE_BITS = 30  # a sieve of anchors grows with their number, up to 2 ** SIEVE_BITS bits
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # 2 ** 64 over the golden ratio, an odd number
+COUNTED_BITS = 48  # anchors are counted by this many bits of their hashes
 OFTEN = 64  # an anchor that one text has more often counts with every occurrence
 
 RUN = 2**16  # a run of bytes is one number, start * RUN + size; contexts are shorter than this
@@ -57,7 +58,8 @@ def anchors(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarra
         covered += step
     at = (lowest & np.uint64(2**32 - 1)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return at[first], hashes[at[first]], first, np.r_[first[1:], len(at)] - 1
+    # Lowest hashes crowd at the bottom; multiplying spreads them over all top bits again.
+    return at[first], hashes[at[first]] * SPREAD, first, np.r_[first[1:], len(at)] - 1
 
 
 def as_symbols(contexts: list[bytes], anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,19 +116,26 @@ def earlier_strings(contexts: list[bytes], anchor: np.ndarray, owners: np.ndarra
     return out
 
 
-def bitmap(slots: DataFrame, size: int) -> np.ndarray:
-    """``size`` bits, packed, of which those numbered in the column ``slot`` are set."""
+def sieve(hashes: DataFrame) -> tuple[np.ndarray, int]:
+    """One bit for every value of the column ``hash``, addressed by its top bits, and their number.
+
+    There are at least 32 bits a value up to the greatest size; beyond it, more
+    other values pass, which costs time but changes no result.
+    """
+    top = min(SIEVE_BITS, max(16, (32 * hashes.count()).bit_length()))
     # Spark's bitmap functions count from 1 and fill 2**15 bits a bucket.
-    buckets = (slots.select(F.bitmap_bucket_number(F.col("slot") + 1).alias("bucket"),
-                            F.bitmap_bit_position(F.col("slot") + 1).alias("bit"))
+    slot = F.shiftrightunsigned("hash", 64 - top) + 1
+    buckets = (hashes.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
                .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bits = np.zeros((size >> 15, 2**12), np.uint8)
+    bits = np.zeros((2**(top - 15), 2**12), np.uint8)
     for row in buckets.toLocalIterator():
         bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+    return bits.ravel(), top
 
 
-def holds(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+def passes(sieve_bits: tuple[np.ndarray, int], hashes: np.ndarray) -> np.ndarray:
+    bits, top = sieve_bits
+    slot = (hashes.view(np.uint64) >> np.uint64(64 - top)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
@@ -172,22 +181,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                          .select("doc_id", "version").distinct(), f"{folder}/copies")
     named = named.join(copies, ["doc_id", "version"], "left_anti")
 
-    repeated = repeated_fingerprints(named.select("raw").mapInPandas(find, "fingerprint long"))
-    slot = F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS)
-    common_slot = F.shiftrightunsigned("fingerprint", 64 - COMMON_BITS) + 2**SIEVE_BITS
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap(repeated.select(F.explode(F.array_compact(
-        F.array(slot, F.when(F.col("n") > common, common_slot)))).alias("slot")),
-        2**SIEVE_BITS + 2**COMMON_BITS))
+    repeated = write_table(repeated_fingerprints(named.select("raw").mapInPandas(
+        find, "fingerprint long"), COUNTED_BITS), f"{folder}/repeated").withColumnRenamed("fingerprint", "hash")
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    shared = broadcast((sieve(repeated), sieve(repeated.filter(F.col("n") > common))))
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = shared.value
+        several, widespread = shared.value
         for batch in batches:
             rows = []
             for doc_id, version, raw in zip(batch["doc_id"], batch["version"], batch["raw"]):
                 at, hashes, first, last = anchors(raw, length, width)
-                hit = holds(bits, (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64))
+                hit = passes(several, hashes)
                 at, hashes, first, last = at[hit], hashes[hit], first[hit], last[hit]
-                spread = holds(bits, (hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64) + 2**SIEVE_BITS)
+                spread = passes(widespread, hashes)
                 rows += [(doc_id, version, a, h, s, raw[a:k] + ANCHOR + raw[k + width:b + length])
                          for k, h, s, a, b in zip(at.tolist(), hashes.view(np.int64).tolist(),
                                                   spread.tolist(), first.tolist(), last.tolist())]
@@ -203,13 +210,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
         F.max("doc_id").alias("last")).filter("owner < last"), f"{folder}/anchors")
     alike = surroundings.filter("name = other").select(
         "anchor", "name", "owner", F.array().cast("array<int>").alias("earlier"))
-    differing = docs.sparkSession.sparkContext.broadcast(bitmap(surroundings.filter("name < other").select(
-        F.shiftrightunsigned("anchor", 64 - SIEVE_BITS).alias("slot")), 2**SIEVE_BITS))
+    differing = broadcast(sieve(surroundings.filter("name < other").select(F.col("anchor").alias("hash"))))
 
     @F.pandas_udf("boolean")
     def differs(anchor: pd.Series) -> pd.Series:
-        hashes = anchor.to_numpy(np.int64).view(np.uint64)
-        return pd.Series(holds(differing.value, (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)))
+        return pd.Series(passes(differing.value, anchor.to_numpy(np.int64)))
 
     contexts = places.filter(differs("anchor")).groupBy("anchor", "spread", "name", "context").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
