@@ -188,6 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         several, widespread = shared.value
+        columns = ["doc_id", "version", "start", "anchor", "spread", "context"]
         for batch in batches:
             rows = []
             for doc_id, version, raw in zip(batch["doc_id"], batch["version"], batch["raw"]):
@@ -198,7 +199,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                 rows += [(doc_id, version, a, h, s, raw[a:k] + ANCHOR + raw[k + width:b + length])
                          for k, h, s, a, b in zip(at.tolist(), hashes.view(np.int64).tolist(),
                                                   spread.tolist(), first.tolist(), last.tolist())]
-            yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "anchor", "spread", "context"])
+                if len(rows) > 20_000:  # as Python objects, places take far more memory than the texts
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     # Written once; later steps read the bytes of contexts only where these differ.
     name = F.xxhash64("context").alias("name")  # unique among the contexts of an anchor
@@ -289,8 +293,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
              .union(copies.select("doc_id", "version", F.array().cast("array<long>"), F.lit(True))))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for doc_id, raw, runs, copy in zip(batch["doc_id"], batch["raw"], batch["runs"], batch["copy"]):
                 if copy:
                     rows.append((doc_id, len(raw), len(raw), 1, b""))
@@ -302,8 +307,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                 rows.append((doc_id, len(raw), int(gone.sum()),
                              int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(raw) else 0,
                              np.frombuffer(raw, np.uint8)[~gone].tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-                               ).astype({"doc_id": "Int64"})
+                size += len(raw)
+                if size > 4_000_000:
+                    yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     return docs.join(spans, ["doc_id", "version"], "left").select(
         "doc_id", "raw", "runs", F.coalesce("copy", F.lit(False)).alias("copy")).mapInPandas(
