@@ -72,9 +72,10 @@ def summed(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return fingerprints[first], np.add.reduceat(counts, first)
 
 
-def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
-    """(fingerprint, n) of the long values that occur more than once in a one-column frame.
+def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64, find=iter) -> DataFrame:
+    """(fingerprint, n) of the long values that occur more than once in the column ``fingerprint``.
 
+    Where rows must first be turned into fingerprints, ``find`` does so batch by batch in the same worker.
     With fewer ``bits``, values are compared, and returned, by their top bits only.
     """
     parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -99,7 +100,7 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
         return pd.DataFrame({"fingerprint": held[counts > 1].view(np.int64),
                              "n": counts[counts > 1]})
 
-    return (fingerprints.toDF("fingerprint").mapInPandas(build, FILTER_SCHEMA)
+    return (fingerprints.mapInPandas(lambda batches: build(find(batches)), FILTER_SCHEMA)
             .groupBy("slice").applyInPandas(merge, "fingerprint long, n long"))
 
 

@@ -181,8 +181,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                          .select("doc_id", "version").distinct(), f"{folder}/copies")
     named = named.join(copies, ["doc_id", "version"], "left_anti")
 
-    repeated = write_table(repeated_fingerprints(named.select("raw").mapInPandas(
-        find, "fingerprint long"), COUNTED_BITS), f"{folder}/repeated").withColumnRenamed("fingerprint", "hash")
+    repeated = write_table(repeated_fingerprints(named.select("raw"), COUNTED_BITS, find),
+                           f"{folder}/repeated").withColumnRenamed("fingerprint", "hash")
     broadcast = docs.sparkSession.sparkContext.broadcast
     shared = broadcast((sieve(repeated), sieve(repeated.filter(F.col("n") > common))))
 
