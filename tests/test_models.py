@@ -82,3 +82,14 @@ def test_summary_puts_the_main_topic_first_without_personal_data(spark):
     topics = summary["interaction_summary"].removeprefix("Customer wrote about: ").split("; ")
     assert all("stolen" in t for t in topics[:3]) and len(topics) == 5
     assert not {"James", "Road", "Lopez", "Anna"} & set(summary["interaction_summary"].replace(";", " ").split())
+
+
+def test_words_of_tickets_travel_without_their_text(spark):
+    # Made-up tickets of one customer and of another one.
+    rows = [(1, 1, ["card stolen today", "thanks a lot"]), (2, 1, ["my card was stolen", "thanks a lot"]),
+            (3, 3, ["thanks a lot", "where is the branch"]), (4, 3, [])]
+    found = tickets.ticket_topics(spark.createDataFrame(rows, "ticket_id long, owner long, sentences array<string>"))
+    assert {r["ticket_id"]: r["spot"] for r in found.collect()} == {1: 0, 2: 0, 3: 1}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join"):plan.index("Generate explode")]
+    assert "owner" in joined and "sentence" not in joined

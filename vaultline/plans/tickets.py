@@ -148,24 +148,26 @@ def own_sentences(text: Column) -> Column:
     return F.filter(plain, lambda s: F.size(tokens(s)) >= 3)
 
 
-def ticket_topics(usable: DataFrame) -> DataFrame:
-    """Per ticket the sentence that best represents all that its customer wrote.
+def ticket_topics(tickets: DataFrame) -> DataFrame:
+    """Per ticket the number of the sentence that best represents all that its customer wrote.
 
     A word counts by the share of the customer's tickets that have it and by how
-    rare it is in all tickets; a sentence counts by the mean of its words.
+    rare it is in all tickets; a sentence counts by the mean of its words. Words
+    travel with numbers only: that of the sentence and ``owner``, the customer's.
     """
-    sentences = usable.select("customer_id", "ticket_id", F.explode(F.array_distinct(
-        own_sentences(F.col("redacted_text")))).alias("topic"))
-    words = sentences.select("*", F.explode(F.array_distinct(tokens("topic"))).alias("word"))
-    held = words.select("customer_id", "ticket_id", "word").distinct()
-    n_tickets = usable.agg(F.count(F.lit(1))).scalar()
-    rarity = held.groupBy("word").agg(F.log(n_tickets / F.count(F.lit(1))).alias("rarity"))
-    weights = (held.groupBy("customer_id", "word").agg(F.count(F.lit(1)).alias("n")).join(rarity, "word")
-               .select("customer_id", "word", (F.col("n") * F.col("rarity")).alias("weight")))
-    scored = (words.join(weights, ["customer_id", "word"])
-              .groupBy("ticket_id", "topic").agg(F.avg("weight").alias("score")))
-    return scored.groupBy("ticket_id").agg(F.max(F.struct("score", "topic")).alias("_best")).select(
-        "ticket_id", F.round("_best.score", 9).alias("score"), F.col("_best.topic").alias("topic"))
+    words = tickets.select("owner", "ticket_id", F.posexplode("sentences").alias("spot", "sentence")).select(
+        "owner", "ticket_id", "spot", F.explode(F.array_distinct(tokens("sentence"))).alias("word"))
+    held = tickets.select("owner", F.explode(F.array_distinct(
+        F.flatten(F.transform("sentences", tokens)))).alias("word"))
+    counts = held.groupBy("owner", "word").agg(F.count(F.lit(1)).alias("n"))
+    n_tickets = tickets.agg(F.count(F.lit(1))).scalar()
+    rarity = counts.groupBy("word").agg(F.log(n_tickets / F.sum("n")).alias("rarity"))
+    weights = counts.join(rarity, "word").select("owner", "word",
+                                                 (F.col("n") * F.col("rarity")).alias("weight"))
+    scored = (words.join(weights, ["owner", "word"])
+              .groupBy("ticket_id", "spot").agg(F.avg("weight").alias("score")))
+    return scored.groupBy("ticket_id").agg(F.max(F.struct("score", "spot")).alias("_best")).select(
+        "ticket_id", F.round("_best.score", 9).alias("score"), F.col("_best.spot").alias("spot"))
 
 
 def interaction_summaries(redacted: DataFrame, topics: int = SUMMARY_TOPICS) -> DataFrame:
@@ -177,9 +179,19 @@ def interaction_summaries(redacted: DataFrame, topics: int = SUMMARY_TOPICS) ->
     never gathers its tickets in one place.
     """
     usable = redacted.filter(F.col("customer_id").isNotNull() & ~is_blank("redacted_text"))
-    counts = usable.groupBy("customer_id").agg(F.count(F.lit(1)).alias("ticket_count"))
+    # Written once, as several steps read them; in order, so that of equal ones the last text wins.
+    folder = new_run_dir(redacted.sparkSession, "interaction_summaries")
+    usable = write_table(
+        usable.select("ticket_id", "customer_id", "created_at", F.array_sort(F.array_distinct(
+            own_sentences(F.col("redacted_text")))).alias("sentences")), f"{folder}/sentences")
+    # A customer's smallest ticket id stands for the customer where single words are counted.
+    counts = usable.groupBy("customer_id").agg(F.count(F.lit(1)).alias("ticket_count"),
+                                               F.min("ticket_id").alias("owner"))
+    usable = write_table(usable.join(counts.drop("ticket_count"), "customer_id"), f"{folder}/owned")
+    counts = counts.drop("owner")
+    topic = F.coalesce(F.get("sentences", F.col("spot")), F.lit("a general request"))
     per_topic = (usable.join(ticket_topics(usable), "ticket_id", "left")
-                 .groupBy("customer_id", F.coalesce("topic", F.lit("a general request")).alias("topic"))
+                 .groupBy("customer_id", topic.alias("topic"))
                  .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("last"),
                       F.max(F.coalesce("score", F.lit(-1.0))).alias("score")))
     top = rank_within(per_topic, ["customer_id"],
