@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from vaultline.operators.fusion import fused_top_k
 from vaultline.plans import retrieval, tickets, usage
 
 
@@ -86,3 +87,22 @@ def test_semantic_scores_match_bruteforce(spark):
                 want[(q, cid)] = round(dot / norm, 10)
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_fused_scores_match_bruteforce_over_many_blocks(spark):
+    # Made-up weights; every question shares terms with every chunk.
+    asked = [(f"q{q}", f"t{t}", float(t)) for q in range(5) for t in range(3)]
+    held = [(f"t{t}", f"c{c}", 1.0 + c % 4, 0.01 * c) for c in range(12) for t in range(3) if (c + t) % 2]
+    got = fused_top_k(spark.createDataFrame(asked, "question string, term string, weight double"),
+                      spark.createDataFrame(held, "term string, chunk_id string, keyword double, semantic double"),
+                      4, n_chunks=12, n_questions=5, chunk_block=3, question_block=2).collect()
+    sums = {}
+    for term, chunk, keyword, semantic in held:
+        words, meaning = sums.get(chunk, (0.0, 0.0))
+        sums[chunk] = words + keyword, meaning + semantic * int(term[1:])
+    best = max(words for words, _ in sums.values())
+    want = sorted((-round((words / best + meaning) / 2, 10), chunk) for chunk, (words, meaning) in sums.items())[:4]
+    assert len(got) == 20
+    for q in range(5):
+        ranked = sorted((r["rank"], r["chunk_id"], r["score"]) for r in got if r["question"] == f"q{q}")
+        assert [(-score, chunk) for _, chunk, score in ranked] == want

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import tokens
-from vaultline.operators.bm25 import bm25_scores, chunk_lengths, postings
-from vaultline.operators.ranking import rank_within
+from vaultline.operators.bm25 import bm25_weights, chunk_lengths, postings, query_terms
+from vaultline.operators.fusion import fused_top_k
 from vaultline.operators.stored_index import search, store_index
 from vaultline.operators.vectors import approx_neighbours, exact_neighbours, usable_vectors
 from vaultline.plans.documents import chunk, newest_versions, redacted_texts
@@ -84,30 +84,36 @@ def hidden_chunks(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
                     "doc_type"))
 
 
-def semantic_scores(chunks: DataFrame, queries: DataFrame, role: str) -> DataFrame:
-    """Cosine of the TF-IDF vectors of questions and the chunks that ``role`` may see.
+def semantic_weights(chunks: DataFrame, queries: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
+    """Unit TF-IDF vectors of questions and of the chunks that ``role`` may see.
 
-    Words that every visible chunk has weigh nothing and are left out before the
-    join, so the most common words never meet.
+    Returns (question, term, weight) and (term, chunk_id, weight), the latter only
+    for terms of questions. Words that every visible chunk has weigh nothing and are
+    left out before the join, so the most common words never meet.
     """
     visible = chunks.filter(F.array_contains("allowed_roles", role))
-    cs = (visible.select("chunk_id", F.explode(tokens("chunk_text")).alias("word"))
-          .groupBy("chunk_id", "word").agg(F.count(F.lit(1)).alias("tf")))
+    cs = (visible.select("chunk_id", F.explode(tokens("chunk_text")).alias("term"))
+          .groupBy("chunk_id", "term").agg(F.count(F.lit(1)).alias("tf")))
     n_docs = visible.agg(F.count(F.lit(1))).scalar()
-    df = cs.groupBy("word").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") < n_docs)
+    df = cs.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") < n_docs)
     idf = F.log(n_docs / F.col("df"))
-    cw = cs.join(df, "word").select("chunk_id", "word", (F.col("tf") * idf).alias("w"))
-    cnorm = cw.groupBy("chunk_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("cn"))
-    qs = (queries.select("question", F.explode(tokens("question")).alias("word"))
-          .groupBy("question", "word").agg(F.count(F.lit(1)).alias("qtf"))
-          .join(df, "word").select("question", "word", (F.col("qtf") * idf).alias("qw")))
-    qnorm = qs.groupBy("question").agg(F.sqrt(F.sum(F.col("qw") ** 2)).alias("qn"))
-    return (qs.join(cw, "word").groupBy("question", "chunk_id")
-            .agg(F.sum(F.col("qw") * F.col("w")).alias("dot"))
-            .join(cnorm, "chunk_id").join(qnorm, "question")
-            .select("question", "chunk_id",
-                    F.round(F.col("dot") / (F.col("cn") * F.col("qn")), 10).alias("score"))
-            .filter(F.col("score") > 0))
+    cw = cs.join(df, "term").select("chunk_id", "term", (F.col("tf") * idf).alias("w"))
+    cnorm = cw.groupBy("chunk_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    qs = (queries.select("question", F.explode(tokens("question")).alias("term"))
+          .groupBy("question", "term").agg(F.count(F.lit(1)).alias("qtf"))
+          .join(df, "term").select("question", "term", (F.col("qtf") * idf).alias("w")))
+    qnorm = qs.groupBy("question").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    weight = (F.col("w") / F.col("norm")).alias("weight")
+    return (qs.join(qnorm, "question").select("question", "term", weight),
+            cw.join(qs.select("term").distinct(), "term", "left_semi").join(cnorm, "chunk_id")
+            .select("term", "chunk_id", weight))
+
+
+def semantic_scores(chunks: DataFrame, queries: DataFrame, role: str) -> DataFrame:
+    """Cosine of every question and visible chunk that share a word with some weight."""
+    asked, held = semantic_weights(chunks, queries, role)
+    return (asked.withColumnRenamed("weight", "asked").join(held, "term").groupBy("question", "chunk_id")
+            .agg(F.round(F.sum(F.col("asked") * F.col("weight")), 10).alias("score")).filter("score > 0"))
 
 
 def hybrid_search(spark: SparkSession, raw_dir: str, role: str = SUPPORT_ROLE,
@@ -121,17 +127,16 @@ def hybrid_search(spark: SparkSession, raw_dir: str, role: str = SUPPORT_ROLE,
     chunks = build_chunks(spark, raw_dir, run)
     index, lengths = build_index(chunks, run)
     qs = questions(spark, raw_dir)
-    keyword = bm25_scores(index, lengths, qs, role)
-    best = keyword.groupBy("question").agg(F.max("score").alias("best"))
-    keyword = keyword.join(best, "question").select(
-        "question", "chunk_id", (F.col("score") / F.col("best")).alias("keyword_score"))
-    semantic = semantic_scores(chunks, qs, role).withColumnRenamed("score", "semantic_score")
-    scored = keyword.join(semantic, ["question", "chunk_id"], "full_outer").fillna(
-        0.0, ["keyword_score", "semantic_score"]).withColumn(
-        "score", F.round((F.col("keyword_score") + F.col("semantic_score")) / 2, 10))
-    return rank_within(scored, ["question"], [F.col("score").desc(), F.col("chunk_id").asc()],
-                       "rank", k).select("question", "rank", "chunk_id", "score", "keyword_score",
-                                         "semantic_score")
+    weights, semantic = semantic_weights(chunks, qs, role)
+    asked = write_table(query_terms(qs).join(weights, ["question", "term"], "left").fillna(0.0, ["weight"]),
+                        f"{run}/asked")
+    none = F.lit(0.0)
+    held = write_table(
+        bm25_weights(index, lengths, qs, role).select("term", "chunk_id", F.col("weight").alias("keyword"),
+                                                      none.alias("semantic"))
+        .unionByName(semantic.select("term", "chunk_id", none.alias("keyword"),
+                                     F.col("weight").alias("semantic"))), f"{run}/held")
+    return fused_top_k(asked, held, k, lengths.count(), asked.select("question").distinct().count())
 
 
 def vector_search(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
