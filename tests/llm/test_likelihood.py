@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from vaultline.llm.context_trees import DEPTH, log_gamma
-from vaultline.llm.text_likelihood import document_likelihood, score_texts
+from vaultline.llm.text_likelihood import context_keys, document_likelihood, score_texts
 
 
 def recursive_tree(counts, depth, node):
@@ -33,18 +33,17 @@ def test_scores_equal_the_recursion(spark):
     learned = Counter(w for i in (1, 2, 3) for w in split[i])
     total, kinds = sum(learned.values()), len(learned)
 
-    def keys(word):
-        spelled = word if word == b"\n" else word + b" "
+    def keys(words):
+        spelled = b" ".join(words)
         return [((spelled[:i][::-1] + bytes(DEPTH))[:DEPTH], b) for i, b in enumerate(spelled)]
 
     counts = Counter()
-    for w, n in learned.items():
-        for k in keys(w):
-            counts[k] += n
+    for i in (1, 2, 3):
+        counts.update(keys(split[i]))
 
-    def cost(word):
+    def cost(words):
         out = 0.0
-        for context, byte in keys(word):
+        for context, byte in keys(words):
             bits = format(byte, "08b")
             for j in range(8):
                 chance = None
@@ -63,7 +62,15 @@ def test_scores_equal_the_recursion(spark):
         assert r["n_known"] == sum(w in learned for w in words)
         assert math.isclose(r["base_score"], sum(
             math.log10((learned[w] + 1) / (total + kinds + 1)) for w in words))
-        assert math.isclose(r["score"], sum(map(cost, words)), rel_tol=1e-6)
+        assert math.isclose(r["score"], cost(words), rel_tol=1e-6)
+
+
+def test_slices_keep_contexts():
+    texts = [b"one two \n", b"\n", b"a longer text \n"]
+    whole, parts = (list(context_keys(texts, size)) for size in (1000, 4))
+    assert len(whole) == 1 < len(parts)
+    for i in range(2):
+        assert np.array_equal(whole[0][i], np.concatenate([p[i] for p in parts]))
 
 
 def test_log_gamma():
@@ -72,11 +79,11 @@ def test_log_gamma():
 
 
 def test_unseen_documents(spark):
-    """The baseline gives every unseen word the same share, so it need not add up to one."""
+    """What came before a word helps to predict it, so the model beats word frequencies."""
     raw = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     got = document_likelihood(spark, raw).toPandas()
     held = got[got["held_out"]]
-    assert len(got) == 10_000 and held["score"].sum() > 1.06 * held["base_score"].sum()
+    assert len(got) == 10_000 and held["score"].sum() > held["base_score"].sum()
 
 
 def test_empty_table(spark):

@@ -1,16 +1,17 @@
 """Log probability of texts under a byte model learned from the corpus.
 
-A text is its words, lower-cased from A to Z, and an end mark. Words are spelled
-byte by byte, each byte predicted by context-tree weighting from the bytes
-before it in the word, so a word costs the same everywhere and each distinct
-word is scored once. Documents are dealt into batches of bounded size; a batch
-asks for its own distinct words only, and word pieces are asked for in the same
-way, so neither the vocabulary nor the model is ever held in one place.
+A text is its words, lower-cased from A to Z and joined by spaces, and an end
+mark. It is spelled byte by byte, each byte predicted by context-tree weighting
+from the bytes before it, so contexts run on from one word into the next.
+Documents are dealt into batches of bounded size; a batch asks for its own
+distinct contexts and words only, so neither the vocabulary nor the model is
+ever held in one place.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -32,50 +33,67 @@ def tokens(packed: bytes) -> list[bytes]:
     return [*zstandard.ZstdDecompressor().decompress(packed).split(), END]
 
 
-def word_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Context keys of all bytes of the words, and the word that each belongs to.
+def context_keys(texts: Iterable[bytes], size: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Context keys of all bytes of the texts, and the number of the text that each belongs to.
 
-    A word ends with a space, the end mark stands alone; contexts before the
-    start of a word are zero bytes.
+    They come in slices of about ``size`` bytes. Before the start of a text,
+    contexts are zero bytes.
     """
-    spelled = [w if w == END else w + b" " for w in words]
-    sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    text = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    within = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys = np.zeros(len(text), np.int64)
-    for back in range(1, DEPTH + 1):
-        before = np.r_[np.zeros(min(back, len(text)), np.int64), text[:-back]]
-        keys = keys * 256 + np.where(within >= back, before, 0)
-    return keys * 256 + text, owner
-
-
-def count_words(batch: pd.DataFrame) -> pd.DataFrame:
-    """Distinct words of a batch and how often its training documents have them."""
+    held, owners, total = [], [], 0
+
+    def keys_held() -> tuple[np.ndarray, np.ndarray]:
+        stream = np.frombuffer(b"".join(held), np.uint8).astype(np.int64)
+        keys = np.zeros(len(stream) - DEPTH, np.int64)
+        for back in range(1, DEPTH + 1):
+            keys = keys * 256 + stream[DEPTH - back:-back]
+        sizes = np.fromiter(map(len, held), np.int64, len(held))
+        own = np.ones(len(stream), bool)
+        own[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+        return ((keys * 256 + stream[DEPTH:])[own[DEPTH:]],
+                np.repeat(np.array(owners, np.int32), sizes - DEPTH))
+
+    for i, text in enumerate(texts):
+        padded = bytes(DEPTH) + text
+        for start in range(0, len(text), size):
+            held.append(padded[start:start + size + DEPTH])  # with the bytes before it
+            owners.append(i)
+            total += len(held[-1])
+            if total >= size:
+                yield keys_held()
+                held, owners, total = [], [], 0
+    if held:
+        yield keys_held()
+
+
+def count_batch(batch: pd.DataFrame) -> pd.DataFrame:
+    """Distinct words and context keys of a batch and how often its training documents have them."""
     learned, others = Counter(), set()
-    for packed, trains in zip(batch["packed"], batch["trains"]):
-        learned.update(tokens(packed)) if trains else others.update(tokens(packed))
+    trains = batch["trains"].to_numpy(bool)
+
+    def texts() -> Iterator[bytes]:
+        for packed, learns in zip(batch["packed"], trains):
+            words = tokens(packed)
+            learned.update(words) if learns else others.update(words)
+            yield b" ".join(words)
+
+    pieces, n = np.zeros(0, np.int64), np.zeros(0)
+    for keys, owner in context_keys(texts()):
+        marked, times = np.unique(keys * 2 + trains[owner], return_counts=True)
+        pieces, at = np.unique(np.r_[pieces, marked >> 1], return_inverse=True)
+        n = np.bincount(at, np.r_[n, times * (marked & 1)])
     words = [*learned, *(others - learned.keys())]
-    return pd.DataFrame({"batch": batch["batch"].iloc[0], "word": words,
-                         "n": [learned[w] for w in words]})
+    return pd.DataFrame({"batch": batch["batch"].iloc[0], "word": words + [None] * len(pieces),
+                         "piece": np.r_[np.zeros(len(words), np.int64), pieces],
+                         "n": np.r_[[learned[w] for w in words], n].astype(np.int64)})
 
 
-def ask_pieces(part: pd.DataFrame) -> pd.DataFrame:
-    """Distinct context keys of the words of a part, with their training counts."""
-    keys, owner = word_keys(list(part["word"]))
-    distinct, at = np.unique(keys, return_inverse=True)
-    return pd.DataFrame({"part": part["part"].iloc[0], "piece": distinct, "n": np.bincount(
-        at, part["n"].to_numpy(float)[owner]).astype(np.int64)})
-
-
-def branch_of(pieces: pd.DataFrame) -> tuple[Branch, np.ndarray]:
-    keys, at = np.unique(pieces["piece"].to_numpy(), return_inverse=True)
-    return Branch(keys, np.bincount(at, pieces["n"].to_numpy(float))), at
+def branch_of(pieces: pd.DataFrame) -> Branch:
+    return Branch(pieces["piece"].to_numpy(), pieces["n"].to_numpy())
 
 
 def summarise(pieces: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"previous": [int(pieces["piece"].iloc[0]) >> 8 * DEPTH],
-                         "summary": [branch_of(pieces)[0].summary.tobytes()]})
+                         "summary": [branch_of(pieces).summary.tobytes()]})
 
 
 def add_up(branches: pd.DataFrame) -> pd.DataFrame:
@@ -104,51 +122,50 @@ def score_texts(docs: DataFrame, training: str = "trains", batch_bytes: int = 32
     batches = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil(size / batch_bytes) or 1)).cast("int")
     packed = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("trains"),
                          batches.alias("batch"), pack("text").alias("packed"))
+    # Rows with a word count it, the others count a context key.
     asked = write_table(packed.select("batch", "trains", "packed").groupBy("batch").applyInPandas(
-        count_words, "batch int, word binary, n long"), f"{folder}/asked")
-    words = write_table(asked.groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
-    n_words, n_train, n_distinct = words.agg(
-        F.count("word"), F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-
-    parts = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(ceil(n_words / 250_000) or 1))
-                             .cast("int"))
-    pieces = write_table(parts.groupBy("part").applyInPandas(
-        ask_pieces, "part int, piece long, n long"), f"{folder}/pieces")
+        count_batch, "batch int, word binary, piece long, n long"), f"{folder}/asked")
+    asked_words, asked_pieces = asked.filter("word IS NOT NULL"), asked.filter("word IS NULL")
+    words = write_table(asked_words.groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
+    n_train, n_distinct = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
+
+    pieces = write_table(asked_pieces.groupBy("piece").agg(F.sum("n").alias("n")), f"{folder}/pieces")
     # Each pair of previous bytes is a branch; 256 summaries of fixed size reach the driver.
-    branch = F.shiftright("piece", 8 * (DEPTH - 1)).alias("branch")
+    branches = pieces.groupBy(F.shiftright("piece", 8 * (DEPTH - 1)).alias("branch"))
     top = top_levels({r["previous"]: np.frombuffer(r["summary"]).reshape(3, -1) for r in (
-        pieces.groupBy("piece").agg(F.sum("n").alias("n")).groupBy(branch)
-        .applyInPandas(summarise, "previous int, summary binary").groupBy("previous")
+        branches.applyInPandas(summarise, "previous int, summary binary").groupBy("previous")
         .applyInPandas(add_up, "previous int, summary binary")).collect()})
 
-    def answer(asked_pieces: pd.DataFrame) -> pd.DataFrame:
-        tree, at = branch_of(asked_pieces)
-        previous = int(asked_pieces["piece"].iloc[0]) >> 8 * DEPTH
-        return pd.DataFrame({"part": asked_pieces["part"], "piece": asked_pieces["piece"],
-                             "cost": tree.log10_probability(previous, top)[at]})
-
-    def spell(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        keys, owner = word_keys(list(part["word"]))
-        answers = answers.sort_values("piece")
-        cost = answers["cost"].to_numpy()[np.searchsorted(answers["piece"].to_numpy(), keys)]
-        return pd.DataFrame({"word": part["word"], "n": part["n"],
-                             "cost": np.bincount(owner, cost, len(part))})
+    def answer(branch: pd.DataFrame) -> pd.DataFrame:
+        previous = int(branch["piece"].iloc[0]) >> 8 * DEPTH
+        return pd.DataFrame({"piece": branch["piece"],
+                             "value": branch_of(branch).log10_probability(previous, top)})
 
     def add_scores(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        n = known["n"].to_numpy()
-        values = np.stack([n > 0, np.log10((n + 1) / (n_train + n_distinct + 1)), known["cost"]], 1)
-        at = {w: i for i, w in enumerate(known["word"])}
+        is_word = known["word"].notna().to_numpy()
+        value, piece = known["value"].to_numpy(), pd.Index(known["piece"].to_numpy()[~is_word])
+        n, cost = value[is_word], value[~is_word]
+        values = np.stack([n > 0, np.log10((n + 1) / (n_train + n_distinct + 1))], 1)
+        at = {w: i for i, w in enumerate(known["word"].to_numpy()[is_word])}
         rows = []
-        for doc_id, packed_text in zip(texts["doc_id"], texts["packed"]):
-            own = np.array(list(map(at.__getitem__, tokens(packed_text))))
-            rows.append((doc_id, len(own), *values[own].sum(0)))
-        out = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-        return out.astype({"n_known": "int64", "doc_id": "Int64"}).assign(train_tokens=n_train)
-
-    answers = pieces.groupBy(branch).applyInPandas(answer, "part int, piece long, cost double")
-    scored = parts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(
-        spell, "word binary, n long, cost double")
-    known = asked.select("batch", "word").join(scored, "word")
+
+        def spelled() -> Iterator[bytes]:
+            for doc_id, packed_text in zip(texts["doc_id"], texts["packed"]):
+                own = tokens(packed_text)
+                rows.append((doc_id, len(own), *values[np.array([at[w] for w in own])].sum(0)))
+                yield b" ".join(own)
+
+        score = np.zeros(len(texts))
+        for keys, owner in context_keys(spelled()):
+            score += np.bincount(owner, cost[piece.get_indexer(keys)], len(texts))
+        out = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base_score"])
+        return out.astype({"n_known": "int64", "doc_id": "Int64"}).assign(train_tokens=n_train, score=score)
+
+    costs = branches.applyInPandas(answer, "piece long, value double")
+    known = (asked_words.select("batch", "word").join(words, "word")
+             .select("batch", "word", F.lit(0).cast("long").alias("piece"), F.col("n").cast("double").alias("value"))
+             .unionByName(asked_pieces.select("batch", "word", "piece").join(costs, "piece")))
     return packed.select("batch", "doc_id", "packed").groupBy("batch").cogroup(
         known.groupBy("batch")).applyInPandas(
         add_scores, "doc_id long, n_tokens long, n_known long, train_tokens long, "
