@@ -101,7 +101,7 @@ def add_up(branches: pd.DataFrame) -> pd.DataFrame:
                          "summary": [sum(map(np.frombuffer, branches["summary"])).tobytes()]})
 
 
-def score_texts(docs: DataFrame, training: str = "trains", batch_bytes: int = 32_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: str = "trains", batch_bytes: int = 24_000_000) -> DataFrame:
     """Score every text by a model of the rows whose boolean ``training`` column is true.
 
     Takes (doc_id, text, training), ignoring other columns, and returns per row:
@@ -157,7 +157,7 @@ def score_texts(docs: DataFrame, training: str = "trains", batch_bytes: int = 32
                 yield b" ".join(own)
 
         score = np.zeros(len(texts))
-        for keys, owner in context_keys(spelled()):
+        for keys, owner in context_keys(spelled(), 250_000):
             score += np.bincount(owner, cost[piece.get_indexer(keys)], len(texts))
         out = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base_score"])
         return out.astype({"n_known": "int64", "doc_id": "Int64"}).assign(train_tokens=n_train, score=score)
