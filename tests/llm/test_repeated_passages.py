@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from vaultline.llm.repeated_passages import remove_repeats
+from vaultline.llm.repeated_passages import ANCHOR, remove_repeats, side_strings
 from vaultline.llm.suffix_order import sort_suffixes
 
 
@@ -65,6 +65,17 @@ def test_widespread_passage_in_different_surroundings(spark):
         assert (*g[:4], bytes(g[4])) == w
 
 
+def test_strings_that_no_other_context_can_share_are_left_out(spark):
+    """All contexts go on alike after the anchor; only two are alike before it."""
+    lefts = [b"abcd", b"abcd", b"efgh", b"ijkl"]
+    rows = [(1, i, i, left + ANCHOR + b"wxyz", 4) for i, left in enumerate(lefts)]
+    got = side_strings(spark.createDataFrame(
+        rows, "anchor long, name long, owner long, context binary, before int"), 5).collect()
+    found = sorted((r["owner"], r["at"], bytes(r["string"])) for r in got)
+    assert found == sorted((i, at, (left + ANCHOR + b"wxyz")[at:at + 5]) for i, left in enumerate(lefts)
+                           for at in range(5) if at > 2 or i < 2)
+
+
 def test_passage_shorter_than_the_length(spark):
     """Texts share anchors, but no string that is long enough."""
     rows = [(i, str(i) * 40 + "forty bytes that all of these texts hold" + str(i + 1) * 40) for i in range(1, 9)]

@@ -13,7 +13,9 @@ together. All of them hold the anchor, so there it shrinks to a single symbol.
 
 An anchor at the edge of a widespread passage has other surroundings in every
 document. The contexts of such common anchors are never gathered: their strings
-are grouped one by one, so that equal ones meet wherever they are dealt.
+are grouped one by one, so that equal ones meet wherever they are dealt. A string
+reaches far to the left or far to the right of the anchor. Where no other context
+has the same bytes on that side, its strings are left out.
 """
 
 from __future__ import annotations
@@ -150,6 +152,30 @@ def joined_runs(starts: list[int], offset: int, length: int) -> list[int]:
     return [(offset + a) * RUN + b - a for a, b in runs]
 
 
+def side_strings(contexts: DataFrame, size: int) -> DataFrame:
+    """The strings of ``size`` symbols in contexts that may also lie in one of another owner.
+
+    Takes anchor, name, owner, context and ``before``, the number of bytes before
+    the anchor; returns anchor, name, owner, at (from 0) and string. Strings with
+    ``size // 2`` or more bytes before the anchor all hold the same bytes there,
+    and the others all hold the same bytes after it. These are compared first.
+    """
+    left, right = size // 2, size - size // 2
+    # The last string that reaches far to the left, and the last string of all.
+    turn, end = F.col("before") - left, F.octet_length("context") - size
+    sides = contexts.select("anchor", "name", "owner", "context", F.explode(F.array(
+        F.struct(F.lit(True).alias("leftward"), F.lit(0).alias("first"), F.least(turn, end).alias("final"),
+                 F.substring("context", turn + 1, F.lit(left)).alias("part")),
+        F.struct(F.lit(False).alias("leftward"), F.greatest(turn + 1, F.lit(0)).alias("first"), end.alias("final"),
+                 F.substring("context", F.col("before") + 2, F.lit(right)).alias("part")))).alias("side")
+    ).select("anchor", "name", "owner", "context", "side.*").filter("first <= final")
+    key = ["anchor", "leftward", "part"]
+    met = sides.groupBy(*key).agg(F.min("owner").alias("low"), F.max("owner").alias("high")).filter("low < high")
+    return sides.join(met.select(*key), key).select(
+        "anchor", "name", "owner", F.explode(F.sequence("first", "final")).alias("at"), "context").select(
+        "anchor", "name", "owner", "at", F.substring("context", F.col("at") + 1, F.lit(size)).alias("string"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                    sorted_bytes: int = 10_000, common: int = 10_000) -> DataFrame:
     """Cut every text down to what no document with a smaller id already has.
@@ -204,11 +230,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
-    # Written once; later steps read the bytes of contexts only where these differ.
-    name = F.xxhash64("context").alias("name")  # unique among the contexts of an anchor
+    # Written once, without names: these are unique among the contexts of an anchor, but take much room.
     places = write_table(named.mapInPandas(
         surround, "doc_id long, version long, start int, anchor long, spread boolean, context binary")
-        .select("*", name, (F.octet_length("context") + (width - 1)).alias("size")), f"{folder}/places")
+        .select("*", (F.octet_length("context") + (width - 1)).alias("size")),
+        f"{folder}/places").withColumn("name", F.xxhash64("context"))
     surroundings = write_table(places.groupBy("anchor").agg(
         F.min("name").alias("name"), F.max("name").alias("other"), F.min("doc_id").alias("owner"),
         F.max("doc_id").alias("last")).filter("owner < last"), f"{folder}/anchors")
@@ -220,6 +246,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     def differs(anchor: pd.Series) -> pd.Series:
         return pd.Series(passes(differing.value, anchor.to_numpy(np.int64)))
 
+    # The only context of an anchor needs no name; a constant hardly takes room in a shuffle.
+    needed = F.when(differs("anchor"), F.col("name")).otherwise(0).alias("name")
     contexts = places.filter(differs("anchor")).groupBy("anchor", "spread", "name", "context").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
 
@@ -241,7 +269,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
                                         anchor[at[some]], owner[at[some]], size) if len(some) else []
                 for i, starts in zip(some, found):
                     earlier[at[i]] = joined_runs(starts, int(parts[i, 0]), length)
-        out = rows[["anchor", "name", "owner", "last"]].assign(earlier=earlier, context=None)
+        out = rows[["anchor", "name", "owner", "last"]].assign(earlier=earlier, context=None, before=None)
         return out[((rows["last"] > rows["owner"]) | (earlier.map(len) > 0)).to_numpy()]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,7 +277,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
         for batch in batches:
             spread = batch["spread"].to_numpy(bool)
             if spread.any():
-                yield batch.loc[spread, ["anchor", "name", "owner", "last", "context"]].assign(earlier=None)
+                yield batch.loc[spread, ["anchor", "name", "owner", "last", "context"]].assign(
+                    earlier=None, before=[c.index(ANCHOR) for c in batch.loc[spread, "context"]])
                 batch = batch[~spread]
             keys = batch["anchor"].to_numpy()
             if not len(keys):
@@ -265,13 +294,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     compared = write_table(
         contexts.repartition("anchor", F.when(F.col("spread"), F.col("name")))
         .sortWithinPartitions("anchor").mapInPandas(
-            compare, "anchor long, name long, owner long, last long, earlier array<int>, context binary"),
+            compare, "anchor long, name long, owner long, last long, earlier array<int>, context binary, before int"),
         f"{folder}/contexts")
     whole = compared.filter("context IS NOT NULL")
-    size = length - width + 1
-    strings = whole.select("anchor", "name", "owner", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.octet_length("context") - (size - 1)),
-        lambda i: F.substring("context", i, size))).alias("at", "string"))
+    strings = side_strings(whole, length - width + 1)
     least = (strings.groupBy("anchor", "string").agg(F.min("owner").alias("least"), F.max("owner").alias("most"))
              .filter("least < most"))
     # The strings of a context overlap, so what they cover is one run.
@@ -281,8 +307,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, width: int = 24,
     judged = (compared.filter("context IS NULL").select("anchor", "name", "owner", "earlier")
               .union(whole.filter("last > owner").select("anchor", "name", "owner",
                                                          F.array().cast("array<int>")))
-              .union(later).union(alike))
-    spans = (places.select("doc_id", "version", "start", "anchor", "name", "size")
+              .union(later).union(alike.select("anchor", needed, "owner", "earlier")))
+    spans = (places.select("doc_id", "version", "start", "anchor", needed, "size")
              .join(judged, ["anchor", "name"])
              .select("doc_id", "version", F.explode(
                  F.when(F.col("doc_id") > F.col("owner"),
