@@ -82,3 +82,44 @@ def test_ledger_merges_and_ignores_repeats(spark, tmp_path):
         ledger = documents.ledger_compact(spark, f"{tmp_path}/{load}", root, load)
     assert {(r["file_path"], r["status"], r["entries"]) for r in ledger.collect()} == {
         ("a", "FAILED", 2), ("b", None, 1)}
+
+
+def test_stored_rows_are_shuffled_once_per_merge(spark):
+    root = new_run_dir(spark, "test_merge_plan")
+    store = PublishedTables(spark, root)
+    rows = spark.range(100).select("id", F.lit(1).alias("at"))
+    first = store.new_folder(0)
+    merged = store.merge(first, "t", rows, "id", "at")
+    came = store.incoming(first, "t").inputFiles()
+    store.publish(0, [merged])
+    # The first load is the table: no second copy beside it.
+    assert came == store.table("t").inputFiles()
+    plans, write = [], store.write
+    store.write = lambda folder, name, rows, *rest: plans.append(rows) or write(folder, name, rows, *rest)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        store.merge(store.new_folder(1), "t", rows.filter("id > 50"), "id", "at")
+        plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    # Of its scans, one reads the stored rows and two the incoming ones: their keys and the whole rows.
+    assert plan.count("FileScan") == 3 and "ReusedExchange" in plan
+
+
+def test_counts_of_a_load_with_repeated_and_null_values(spark):
+    store = PublishedTables(spark, new_run_dir(spark, "test_merge_counts"))
+    loads = [[(1, 5, "a"), (2, 5, None), (3, None, "c")],
+             # Key 2 comes twice with different values, key 4 too; key 3 without a time on both sides.
+             [(2, 6, "x"), (2, 7, "y"), (3, None, "d"), (4, 1, "p"), (4, 2, "q")], []]
+    done = []
+    for load, batch in enumerate(loads):
+        rows = spark.createDataFrame(batch, "id long, at int, v string")
+        done.append(store.merge(store.new_folder(load), "t", rows, "id", "at"))
+        store.publish(load, [done[-1]])
+    # Rows before, inserted, updated, rows after: every row that came in counts.
+    assert [d[2:] for d in done] == [(0, 3, 0, 3), (3, 2, 3, 4), (4, 0, 0, 4)]
+    assert {tuple(r) for r in store.table("t").collect()} == {
+        (1, 5, "a"), (2, 7, "y"), (3, None, "d"), (4, 2, "q")}

@@ -49,7 +49,7 @@ def refresh(store: PublishedTables, load: int, feeds: dict[str, DataFrame]) -> D
     states = spark.read.parquet(paths[DISPUTE_STATES])
     facts = dispute_fact(disputes_as_of(states), spark.read.parquet(paths["fct_transactions"]))
     done.append(store.write(folder, "fct_disputes", facts, "dispute_id",
-                            spark.read.parquet(f"{folder}/incoming/{DISPUTE_STATES}").select("dispute_id")))
+                            store.incoming(folder, DISPUTE_STATES).select("dispute_id")))
 
     texts = write_table(redacted_tickets(feeds["support_tickets"]), f"{folder}/ticket_texts")
     tickets, models = label_tickets(texts, store.path(TICKET_MODELS), f"{folder}/{TICKET_MODELS}")

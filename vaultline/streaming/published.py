@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators.versions import newest_per_key
@@ -56,9 +56,13 @@ class PublishedTables:
         path = self.versions.version_path(load)
         return self.spark.read.schema(VERSION).parquet(path)
 
+    def current(self, name: str) -> Row | None:
+        """What the last published version says about a table; None before its first load."""
+        return self.versions.current().filter(F.col("table_name") == name).first()
+
     def path(self, name: str) -> str | None:
         """Where the current version of a table lies; None before its first load."""
-        row = self.versions.current().filter(F.col("table_name") == name).first()
+        row = self.current(name)
         return row and row["path"]
 
     def table(self, name: str) -> DataFrame | None:
@@ -68,23 +72,38 @@ class PublishedTables:
     def write(self, folder: str, name: str, rows: DataFrame, key: str,
               changed: DataFrame | None = None) -> tuple:
         """Write a table's next version and test its key; ``changed`` are the keys that came in."""
-        before = self.table(name)
+        before = self.current(name)
         written = write_table(rows, f"{folder}/{name}")
         n, keyed, distinct = written.agg(F.count(F.lit(1)), F.count(key), F.count_distinct(key)).first()
         if not n == keyed == distinct:
             raise KeyTestFailed(f"{name}: {n - keyed} rows without {key}, {keyed - distinct} repeats")
-        rows_before = before.count() if before is not None else 0
-        came = changed if changed is not None else written.select(key)
-        updated = came.join(before, key, "left_semi").count() if before is not None else 0
-        return name, f"{folder}/{name}", rows_before, came.count() - updated, updated, n
+        came = n if changed is None else changed.count()
+        if before is None:
+            return name, f"{folder}/{name}", 0, came, 0, n
+        # Stored keys are unique, so a row that came in meets at most one of them. Either side
+        # can be broadcast: a small load doesn't shuffle the stored keys.
+        stored = self.spark.read.parquet(before["path"]).select(key)
+        updated = stored.join(written.select(key) if changed is None else changed, key).count()
+        return name, f"{folder}/{name}", before["row_count"], came - updated, updated, n
 
     def merge(self, folder: str, name: str, incoming: DataFrame, key: str, newest: str) -> tuple:
-        """Merge rows into a table's next version, the newest row of each key winning."""
-        incoming = write_table(incoming, f"{folder}/incoming/{name}")
+        """Merge rows into a table's next version, the newest row of each key winning.
+
+        The first load is the table itself, so it is written only once.
+        """
         before = self.table(name)
-        merged = incoming if before is None else merge_newest(before, incoming, key, newest)
+        if before is None:
+            return self.write(folder, name, incoming, key)
+        incoming = write_table(incoming, f"{folder}/incoming/{name}")
+        # Stored keys are never null. Said here, both joins of the merge share one shuffle of the table.
+        merged = merge_newest(before.filter(F.col(key).isNotNull()), incoming, key, newest)
         return self.write(folder, name, merged, key, incoming.select(key))
 
+    def incoming(self, folder: str, name: str) -> DataFrame:
+        """The rows that the load in ``folder``, not yet published, brought for a merged table."""
+        merged = self.path(name) is not None
+        return self.spark.read.parquet(f"{folder}/incoming/{name}" if merged else f"{folder}/{name}")
+
     def publish(self, load: int, written: list[tuple]) -> None:
         """Make the written tables the current version, all at once."""
         self.versions.commit(load, self.spark.createDataFrame(written, VERSION).coalesce(1))
