@@ -99,6 +99,32 @@ def test_profile_of_an_unknown_and_a_busy_customer(spark):
     assert page["disputes"] is not None and page["alerts"] is not None
 
 
+def test_signals_scan_transactions_once_for_their_lookups(spark, monkeypatch):
+    # Made-up transactions: repeated moments, limits of a day and of 30 days, null customers and merchants.
+    rng, hour = random.Random(3), timedelta(hours=1)
+    txns = [(i, rng.choice(["a", "a", "b", None]), rng.choice([-2.5, 1.25, 7.1]), rng.choice(["m", "n", None]),
+             DAY + rng.choice([0, 1, 24, 25, 720, 721]) * hour) for i in range(60)]
+    opened = [(rng.choice(["a", "b", None]), DAY + rng.choice([0, 24, 720]) * hour) for _ in range(9)]
+    seen, running = [], investigation.with_running
+    monkeypatch.setattr(investigation, "with_running", lambda df, *a, **k: seen.append(df) or running(df, *a, **k))
+    got = investigation.risk_signals(
+        spark.createDataFrame(txns, schema_of("txn_id long, customer_id string, amount double, merchant string, "
+                                              "txn_timestamp timestamp_ntz")),
+        spark.createDataFrame(opened, schema_of("customer_id string, dispute_opened_at timestamp_ntz"))).collect()
+    want = {}
+    for i, customer, amount, merchant, at in txns:
+        before = [t for t in txns if t[1] == customer and t[4] < at]
+        month = [t[2] for t in before if at - t[4] <= 720 * hour]
+        new = None if merchant is None or customer is None else all(t[3] != merchant for t in before)
+        want[i] = (sum(at - t[4] <= 24 * hour for t in before), round(sum(month) / len(month), 9) if month else None,
+                   new, sum(c == customer and c is not None and o < at for c, o in opened))
+    assert len(got) == len(txns) and want == {r["txn_id"]: (
+        r["txns_24h"], r["mean_amount_30d"] if r["mean_amount_30d"] is None else round(r["mean_amount_30d"], 9),
+        r["new_merchant"], r["earlier_disputes"]) for r in got}
+    plan = seen[0]._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 2  # transactions and disputes
+
+
 def test_evidence_keeps_to_the_role(spark):
     rows = {(r["role_name"], r["question"]): r for r in questions.answer_questions(spark, data_dir("odd")).collect()}
     assert rows and all(r["vq_id"] is None for (role, _), r in rows.items() if role == "SUPPORT_AGENT_ROLE")

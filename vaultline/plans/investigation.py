@@ -173,21 +173,20 @@ def risk_signals(txns: DataFrame, disputes: DataFrame) -> DataFrame:
     customer with very many transactions is worked on in several tasks. Amounts
     are summed in hundredths, which keeps the sums exact.
     """
-    def at(moment: Column, looks_up: Column, made: int, disputed: int) -> list[Column]:
-        return [F.col("customer_id"), moment.alias("at"), looks_up.alias("looks_up"),
-                F.lit(made).cast("long").alias("made"), F.lit(disputed).cast("long").alias("disputed")]
-
-    nothing = F.lit(None).cast("int")
-    made = txns.select(*at(F.col("txn_timestamp"), nothing, 1, 0), F.round(F.col("amount") * 100).cast("long").alias("cents"),
-                       F.lit(None).cast("long").alias("txn_id"))
+    # Four rows of each transaction from one scan: itself, and what looks up its three moments.
+    looks_up, itself = F.col("looks_up"), F.col("looks_up").isNull()
+    none = F.lit(0).cast("long")
+    made = txns.select("txn_id", "customer_id", "txn_timestamp", "amount", F.explode(
+        F.array(F.lit(None).cast("int"), *[F.lit(days) for days in (0, 1, 30)])).alias("looks_up")).select(
+        "customer_id", (F.col("txn_timestamp") - F.make_dt_interval(F.coalesce(looks_up, F.lit(0)))).alias("at"),
+        "looks_up", itself.cast("long").alias("made"), none.alias("disputed"),
+        F.when(itself, F.round(F.col("amount") * 100).cast("long")).otherwise(none).alias("cents"),
+        F.when(~itself, F.col("txn_id")).alias("txn_id"))
     opened = disputes.filter("customer_id IS NOT NULL").select(
-        *at(F.col("dispute_opened_at"), nothing, 0, 1),
-        F.lit(0).cast("long").alias("cents"), F.lit(None).cast("long").alias("txn_id"))
-    back = F.explode(F.array(*[F.lit(d) for d in (0, 1, 30)]))
-    asked = txns.select("txn_id", "customer_id", "txn_timestamp", back.alias("_back")).select(
-        *at(F.col("txn_timestamp") - F.make_dt_interval("_back"), F.col("_back"), 0, 0),
-        F.lit(0).cast("long").alias("cents"), "txn_id")
-    rows = reduce(DataFrame.unionByName, [made, opened, asked])
+        "customer_id", F.col("dispute_opened_at").alias("at"), F.lit(None).cast("int").alias("looks_up"),
+        none.alias("made"), F.lit(1).cast("long").alias("disputed"), none.alias("cents"),
+        F.lit(None).cast("long").alias("txn_id"))
+    rows = made.unionByName(opened)
     # Lookups come first at their moment, so nothing of that moment counts.
     totals = with_running(rows, ["customer_id"], [F.col("at"), F.col("looks_up").isNull()],
                           totals={"n": "made", "sum": "cents", "d": "disputed"}).filter("looks_up IS NOT NULL")
