@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
@@ -93,3 +94,15 @@ def test_words_of_tickets_travel_without_their_text(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     joined = plan[plan.index("Join"):plan.index("Generate explode")]
     assert "owner" in joined and "sentence" not in joined
+
+
+def test_rare_words_are_counted_without_their_customers(spark):
+    # Made-up tickets. A ticket with a null sentence adds no words to the counts; a repeated ticket counts twice.
+    rows = [(1, 1, ["card stolen today", None, "thanks a lot"]), (2, 1, ["my card was stolen"]), (3, 3, None),
+            (4, 4, ["thanks a lot", "..."]), (4, 4, ["thanks a lot", "..."])]
+    found = tickets.ticket_topics(spark.createDataFrame(rows, "ticket_id long, owner long, sentences array<string>"))
+    once, twice = round(math.log(5), 9), round(2 * math.log(5 / 2), 9)
+    assert {r["ticket_id"]: (r["spot"], r["score"]) for r in found.collect()} == {
+        1: (0, once), 2: (0, once), 4: (0, twice)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [owner") == 1

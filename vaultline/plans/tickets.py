Ticket summaries: count rare words without shuffling each customer's words

Symptom: open_customer_profile shuffled 701 MB for 0.10 GB of tables.
Evidence: The words of every customer were counted twice, in two exchanges of 36 MB each: once for the customer's weights, once only to add them up again per word.
Fix: How rare a word is gets counted from the tickets directly, so one row per word and task is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2191 -> 1822 s, shuffle 7.40 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.37 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10092 -> 7713 s, shuffle 45.99 -> 43.63 GB, spill 3.83 -> 1.73 GB, read 12.71 -> 14.04 GB, longest task 73 -> 90 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2230 -> 1784 s, shuffle 7.07 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.33 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -161,7 +161,8 @@ def ticket_topics(tickets: DataFrame) -> DataFrame:
         F.flatten(F.transform("sentences", tokens)))).alias("word"))
     counts = held.groupBy("owner", "word").agg(F.count(F.lit(1)).alias("n"))
     n_tickets = tickets.agg(F.count(F.lit(1))).scalar()
-    rarity = counts.groupBy("word").agg(F.log(n_tickets / F.sum("n")).alias("rarity"))
+    # Counted from the tickets again: only one row per word and task is shuffled, not every customer's words.
+    rarity = held.groupBy("word").agg(F.log(n_tickets / F.count(F.lit(1))).alias("rarity"))
     weights = counts.join(rarity, "word").select("owner", "word",
                                                  (F.col("n") * F.col("rarity")).alias("weight"))
     scored = (words.join(weights, ["owner", "word"])
