@@ -99,6 +99,13 @@ def test_profile_of_an_unknown_and_a_busy_customer(spark):
     assert page["disputes"] is not None and page["alerts"] is not None
 
 
+def test_profiles_redact_each_text_once(spark, monkeypatch):
+    seen, summaries = [], profile.interaction_summaries
+    monkeypatch.setattr(profile, "interaction_summaries", lambda texts: seen.append(texts) or summaries(texts))
+    profile.store_profiles(spark, data_dir("sf0.001"), f"{new_run_dir(spark, 'test_profiles')}/profiles")
+    assert "regexp_replace" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_signals_scan_transactions_once_for_their_lookups(spark, monkeypatch):
     # Made-up transactions: repeated moments, limits of a day and of 30 days, null customers and merchants.
     rng, hour = random.Random(3), timedelta(hours=1)

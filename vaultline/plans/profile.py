Customer profiles: redact ticket texts once before summarising them

Symptom: In open_customer_profile, two stages over 80,000 tickets took 97 of 265 s of executor CPU.
Evidence: Redaction was part of the summary's plan. The filter on blank texts redacted every raw row before copies were removed, and the steps after it redacted the texts again.
Fix: Redacted texts are written once, as customer_interaction_summary does, and summarised from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2191 -> 1822 s, shuffle 7.40 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.37 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10092 -> 7713 s, shuffle 45.99 -> 43.63 GB, spill 3.83 -> 1.73 GB, read 12.71 -> 14.04 GB, longest task 73 -> 90 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2230 -> 1784 s, shuffle 7.07 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.33 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -12,6 +12,7 @@ from vaultline.plans.marts import (current_disputes, current_transactions, custo
 from vaultline.plans.tickets import interaction_summaries, redacted_tickets
 from vaultline.session import new_run_dir
 from vaultline.sources.raw import read_table
+from vaultline.sources.store import write_table
 
 IDENTITY = ["customer_id", "first_name", "last_name", "email", "phone", "city", "state", "region",
             "risk_tier", "kyc_status", "created_at"]
@@ -26,9 +27,12 @@ LISTS = {
 
 def store_profiles(spark: SparkSession, raw_dir: str, root: str) -> None:
     """Write what profile pages show under ``root``, one table per part, laid out for lookups."""
+    # Written first: otherwise each step of the summaries that looks at a text redacts it again.
+    texts = write_table(redacted_tickets(read_table(spark, raw_dir, "support_tickets")),
+                        f"{new_run_dir(spark, 'store_profiles')}/ticket_texts")
     parts = {
         "customers": customer_dimension(read_table(spark, raw_dir, "bank_customers")).select(*IDENTITY),
-        "summaries": interaction_summaries(redacted_tickets(read_table(spark, raw_dir, "support_tickets"))),
+        "summaries": interaction_summaries(texts),
         "transactions": ranked_transactions(current_transactions(
             read_table(spark, raw_dir, "card_transactions"))),
         "disputes": ranked_disputes(current_disputes(read_table(spark, raw_dir, "txn_disputes"))),
